@@ -40,6 +40,7 @@ from revlake.functions.time import UTC_STAMP_FORMAT
 from revlake.plans.staging import convert_review_lines
 from revlake.schemas import LEDGER_SCHEMA
 from revlake.sources.lake import write_lake
+from revlake.sources.paths import table_exists
 
 ARCHIVE_INDEX_SCHEMA = T.StructType(
     [
@@ -270,11 +271,7 @@ class LandingIngest:
 
     # -- state -------------------------------------------------------------
     def _table_exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:  # absent or empty folder
-            return False
+        return table_exists(path)
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         if not self._table_exists(path):
@@ -347,30 +344,41 @@ class LandingIngest:
         ).write.mode("append").parquet(self.ledger_path)
 
     # -- one run -------------------------------------------------------------
+    def recover(self, clock: dt.datetime) -> int:
+        """Complete the ledger after a stop; called once when the ingest starts."""
+        self._recovered = True
+        return self._recover(clock.strftime("%Y-%m-%dT%H:%M:%SZ"))
+
     def run(self, run_id: int, clock: dt.datetime) -> RunReport:
         """Perform ingest run ``run_id`` with ``clock`` (UTC) as its notion of now."""
         stamp = clock.strftime("%Y-%m-%dT%H:%M:%SZ")
         report = RunReport(run_id)
-        report.files_recovered = self._recover(stamp)
+        if not getattr(self, "_recovered", False):
+            report.files_recovered = self.recover(clock)
         listed = (
             self.listing(run_id)
             .withColumn("matches", matches_review_file("file_name"))
             .join(self._ledger_names().withColumn("in_ledger", F.lit(True)), "file_name", "left")
             .withColumn("in_ledger", F.coalesce("in_ledger", F.lit(False)))
-            .checkpoint(eager=True)
         )
+        take = F.col("matches") & ~F.col("in_ledger")
+        # One small job: folder counts plus the delivery runs of the taken files
+        # (at most one value per run, so bounded by the schedule, not the data).
         counts = listed.agg(
             F.count(F.lit(1)).alias("present"),
             F.count_if("matches").alias("matching"),
             F.count_if(F.col("matches") & F.col("in_ledger")).alias("skipped"),
+            F.collect_set(F.when(take, F.col("run_id"))).alias("run_ids"),
         ).first()
         report.files_present = int(counts["present"])
         report.files_matching = int(counts["matching"])
         report.files_skipped = int(counts["skipped"])
-        taken = listed.where(F.col("matches") & ~F.col("in_ledger")).select(*DELIVERY_KEY)
-        run_ids = [int(r["run_id"]) for r in taken.select("run_id").distinct().collect()]
+        run_ids = sorted(int(r) for r in counts["run_ids"])
         if not run_ids:
             return report
+        taken = listed.where(take).select(*DELIVERY_KEY)
+        # Materialise the taken files before anything is written: the ledger
+        # grows during the run and must not change which files this run takes.
         stats = (
             taken.join(line_stats(self._lines_of(taken, run_ids)), DELIVERY_KEY, "left")
             .select(
@@ -380,22 +388,22 @@ class LandingIngest:
             )
             .checkpoint(eager=True)
         )
-        rejected = stats.where(F.col("malformed_lines") > 0)
-        rejected.select(
-            F.lit(run_id).cast("bigint").alias("run_id"),
-            "file_name",
-            F.col("run_id").alias("delivered_run"),
-            "malformed_lines",
-        ).write.mode("append").parquet(self.rejections_path)
-        good = stats.where(F.col("malformed_lines") == 0)
         totals = stats.agg(
             F.count_if(F.col("malformed_lines") > 0).alias("rejected"),
             F.count_if(F.col("malformed_lines") == 0).alias("good"),
             F.sum(F.when(F.col("malformed_lines") == 0, F.col("records")).otherwise(0)).alias("rows"),
         ).first()
         report.files_rejected = int(totals["rejected"])
+        if report.files_rejected:
+            stats.where(F.col("malformed_lines") > 0).select(
+                F.lit(run_id).cast("bigint").alias("run_id"),
+                "file_name",
+                F.col("run_id").alias("delivered_run"),
+                "malformed_lines",
+            ).write.mode("append").parquet(self.rejections_path)
         if not totals["good"]:
             return report
+        good = stats.where(F.col("malformed_lines") == 0)
         good_lines = self._lines_of(good, run_ids)
         self._write_rows(good_lines)
         self._archive(good, good_lines, stamp)
@@ -404,6 +412,27 @@ class LandingIngest:
         report.rows_appended = int(totals["rows"] or 0)
         return report
 
-    def run_all(self, runs: int, first_clock: dt.datetime, step: dt.timedelta) -> list[RunReport]:
-        """Runs ``1..runs``; run ``r`` uses ``first_clock + r * step`` as its clock."""
-        return [self.run(r, first_clock + r * step) for r in range(1, runs + 1)]
+    def arrival_runs(self) -> set[int]:
+        """Runs before which at least one file arrived (one value per run, a small set)."""
+        return {int(r["run_id"]) for r in self.landing_files.select("run_id").distinct().collect()}
+
+    def run_all(
+        self,
+        runs: int,
+        first_clock: dt.datetime,
+        step: dt.timedelta,
+        skip_idle: bool = True,
+    ) -> list[RunReport]:
+        """Runs ``1..runs``; run ``r`` uses ``first_clock + r * step`` as its clock.
+
+        With ``skip_idle`` a run before which no file arrived is not executed:
+        it cannot change the lake, ledger or archive, because files already in
+        the folder keep their content, so a rejected file stays rejected and a
+        skipped one stays skipped until a newer delivery replaces it.
+        """
+        arrivals = self.arrival_runs() if skip_idle else set(range(1, runs + 1))
+        reports = []
+        for r in range(1, runs + 1):
+            if r in arrivals or not getattr(self, "_recovered", False):
+                reports.append(self.run(r, first_clock + r * step))
+        return reports

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
+from revlake.sources.paths import table_exists
 
 
 def write_lake(rows: DataFrame, path: str, mode: str = "append") -> None:
@@ -37,12 +38,8 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lake_exists(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds a readable table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # an absent or empty folder cannot be read
-        return False
+    """True when the folder holds lake files."""
+    return table_exists(path)
 
 
 def empty_lake(spark: SparkSession) -> DataFrame:
