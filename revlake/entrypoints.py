@@ -10,12 +10,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlake.functions.time import cutoff_value
 from revlake.operators.merge import delete_insert as merge_delete_insert
 from revlake.operators.merge import read_monthly_table, write_monthly_table
 from revlake.operators.rollup import enrich_with_business, monthly_rollup
-from revlake.plans import jobs, models, staging
+from revlake.operators import checks as check_ops
+from revlake.plans import analytics, diagnostics, jobs, models, people, staging
+from revlake.plans import ingest as ingest_plan
 from revlake.plans.ingest import LandingIngest
 from revlake.plans.pipeline import FIRST_CLOCK, REPROCESS_MONTHS, ReviewPipeline
 from revlake.plans.quality import QualityGateError
@@ -31,6 +34,11 @@ WINDOW_AS_OF = dt.datetime(2022, 2, 28, 6, 0, 0)
 DELTA_RUNS = 30
 # First month recomputed by ``rebuild_months``.
 REBUILD_FROM = dt.datetime(2021, 12, 1)
+# Word counted by ``reviews_mentioning_term``.
+MENTION_TERM = "mojador"
+# Fraction and seed of ``sample_reviews_by_year``.
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 20220101
 
 
 def _pipeline(spark: SparkSession, exports_dir: str) -> ReviewPipeline:
@@ -219,4 +227,286 @@ def incremental_run_job(spark: SparkSession, exports_dir: str) -> DataFrame:
     return read_monthly_table(spark, ws.monthly)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+
+# -- export diagnostics ------------------------------------------------------------------
+
+
+def malformed_lines(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Quarantine review lines that are not JSON objects into their own table; return it."""
+    p = _pipeline(spark, exports_dir)
+    ws = Workspace.create(spark, "malformed_lines")
+    path = ws.path("quarantine", "review_lines")
+    diagnostics.malformed_lines(p.exports.review_lines()).write.mode("overwrite").option(
+        "compression", "zstd"
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_record_counts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Records and blank lines per delivered review file."""
+    p = _pipeline(spark, exports_dir)
+    return diagnostics.load_record_counts(p.exports.review_lines(), p.exports.landing_files())
+
+
+def cast_failures(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Values present in the exports that the lenient casts turn into NULL."""
+    p = _pipeline(spark, exports_dir)
+    return diagnostics.cast_failures(
+        {
+            "review": p.exports.review_lines(),
+            "business": p.exports.business_lines(),
+            "user": p.exports.user_lines(),
+        }
+    )
+
+
+def bad_review_dates(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Review lines whose date is given but does not parse."""
+    return diagnostics.bad_review_dates(_pipeline(spark, exports_dir).exports.review_lines())
+
+
+def schema_drift_report(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Field names and JSON value types per delivered review file."""
+    return diagnostics.schema_drift_report(_pipeline(spark, exports_dir).exports.review_lines())
+
+
+def exact_duplicate_lines(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Review lines repeated verbatim within or across delivered files."""
+    return diagnostics.exact_duplicate_lines(_pipeline(spark, exports_dir).exports.review_lines())
+
+
+def review_id_conflicts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Review ids whose versions disagree on business or author."""
+    return analytics.review_id_conflicts(_pipeline(spark, exports_dir).stg_reviews())
+
+
+def approx_top_businesses(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Businesses holding at least one percent of all well-formed review lines delivered."""
+    p = _pipeline(spark, exports_dir)
+    objects = diagnostics.well_formed(p.exports.review_lines())
+    rows = objects.select(staging.json_string("obj", "business_id").alias("business_id"))
+    return analytics.heavy_hitters(rows, "business_id", 0.01)
+
+
+# -- ingest audits -------------------------------------------------------------------------
+
+
+def pending_landing_files(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per ingest run, the landing files it takes."""
+    return ingest_plan.pending_files(_pipeline(spark, exports_dir).outcomes())
+
+
+def ingest_run_audit(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per ingest run: files listed, taken, skipped, rejected, ingested and rows appended."""
+    p = _pipeline(spark, exports_dir)
+    return ingest_plan.run_audit(spark, p.outcomes(), p.runs)
+
+
+def late_reviews_outside_window(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Rows a run ingests that are dated before that run's reprocess cutoff."""
+    p = _pipeline(spark, exports_dir)
+    rows = p.ingested_rows(keep=("file_name", "run_id"))
+    clock = p.clock_col(F.col("run_id"))
+    cutoff = F.add_months(F.trunc(F.to_date(clock), "month"), -REPROCESS_MONTHS).cast(
+        "timestamp_ntz"
+    )
+    return (
+        rows.withColumn("cutoff", cutoff)
+        .where(F.col("review_ts").isNotNull() & (F.col("review_ts") < F.col("cutoff")))
+        .select("run_id", "file_name", "review_id", "review_ts", "cutoff")
+    )
+
+
+def resume_ingest_after_stop(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Ingest with a restart after a stop; the ledger equals an uninterrupted run's."""
+    _, _, job = _run_ingest(spark, exports_dir, "resume_ingest_after_stop")
+    return job.ledger()
+
+
+# -- checks ---------------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Staged review rows NULL in review_id, business_id or user_id, once per such column."""
+    stg = _pipeline(spark, exports_dir).stg_reviews()
+    return check_ops.not_null_violations(stg, ["review_id", "business_id", "user_id"])
+
+
+def check_unique(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Repeated non-NULL keys of staged businesses, staged users and deduplicated reviews."""
+    p = _pipeline(spark, exports_dir)
+    parts = [
+        ("stg_business", "business_id", p.business()),
+        ("stg_users", "user_id", p.users()),
+        ("int_reviews_deduped", "review_id", p.reviews_deduped()),
+    ]
+    out = None
+    for model, column, df in parts:
+        v = check_ops.unique_violations(df.select(column), column).select(
+            F.lit(model).alias("model"),
+            F.lit(column).alias("column"),
+            F.col(column).alias("value"),
+            F.col("occurrences").cast("bigint").alias("occurrences"),
+        )
+        out = v if out is None else out.unionByName(v)
+    return out
+
+
+def check_unique_combination(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Business and month pairs held by more than one row of the monthly table."""
+    monthly = business_monthly_ratings(spark, exports_dir)
+    return check_ops.unique_combination_violations(monthly, ["business_id", "review_month"]).select(
+        "business_id", "review_month", F.col("occurrences").cast("bigint").alias("occurrences")
+    )
+
+
+# -- review analytics ------------------------------------------------------------------------
+
+
+def orphan_reviews(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return analytics.orphan_reviews(p.reviews_deduped(), p.business())
+
+
+def orphan_user_reviews(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return analytics.orphan_user_reviews(p.reviews_deduped(), p.users())
+
+
+def duplicate_businesses(spark: SparkSession, exports_dir: str) -> DataFrame:
+    cols = [c for c in STG_BUSINESS_COLUMNS if c != "business_id"]
+    return people.duplicate_rows_report(_pipeline(spark, exports_dir).business(), "business_id", cols)
+
+
+def duplicate_users(spark: SparkSession, exports_dir: str) -> DataFrame:
+    cols = [c for c in STG_USER_COLUMNS if c != "user_id"]
+    return people.duplicate_rows_report(_pipeline(spark, exports_dir).users(), "user_id", cols)
+
+
+def business_review_count_check(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return analytics.business_review_count_check(p.reviews_deduped(), p.business())
+
+
+def business_first_last_review(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return analytics.business_first_last_review(p.reviews_deduped(), p.business())
+
+
+def business_star_reconciliation(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return analytics.business_star_reconciliation(p.reviews_deduped(), p.business())
+
+
+def city_monthly_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return analytics.city_monthly_ratings(p.reviews_deduped(), p.business())
+
+
+def category_monthly_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return analytics.category_monthly_ratings(p.reviews_deduped(), p.business())
+
+
+def business_rating_trend(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.business_rating_trend(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def top_businesses_per_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.top_businesses_per_month(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def rating_distribution(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.rating_distribution(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def review_version_history(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.review_version_history(_pipeline(spark, exports_dir).stg_reviews())
+
+
+def edited_reviews(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.edited_reviews(_pipeline(spark, exports_dir).stg_reviews())
+
+
+def user_activity_summary(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return people.user_activity_summary(p.reviews_deduped(), p.users())
+
+
+def review_weekday_hour_activity(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.review_weekday_hour_activity(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def review_length_by_stars(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.review_length_by_stars(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def rolling_three_month_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.rolling_three_month_ratings(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def new_vs_returning_reviewers(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.new_vs_returning_reviewers(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def reviews_mentioning_term(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per business, reviews mentioning the term ``MENTION_TERM`` as a whole word."""
+    return analytics.reviews_mentioning_term(
+        _pipeline(spark, exports_dir).reviews_deduped(), MENTION_TERM
+    )
+
+
+def approx_distinct_reviewers(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.approx_distinct_reviewers(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def approx_text_length_quantiles(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return analytics.approx_text_length_quantiles(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def sample_reviews_by_year(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of deduplicated reviews (every year, NULL year too)."""
+    deduped = _pipeline(spark, exports_dir).reviews_deduped()
+    return analytics.sample_by_key_hash(deduped, "review_id", SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+# -- users --------------------------------------------------------------------------------------
+
+
+def user_friend_edges(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return people.user_friend_edges(_pipeline(spark, exports_dir).user_objects())
+
+
+def friend_graph_components(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return people.friend_graph_components(p.users(), people.user_friend_edges(p.user_objects()))
+
+
+def user_influence_rank(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return people.user_influence_rank(p.users(), people.user_friend_edges(p.user_objects()))
+
+
+def elite_users_per_year(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return people.elite_users_per_year(_pipeline(spark, exports_dir).user_objects())
+
+
+def reviewer_cohorts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    p = _pipeline(spark, exports_dir)
+    return people.reviewer_cohorts(p.users(), p.reviews_deduped())
+
+
+def business_open_hours(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return people.business_open_hours(_pipeline(spark, exports_dir).business_objects())
+
+
+def incremental_drift(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Business months where the incrementally kept table and a full rebuild disagree."""
+    p = _pipeline(spark, exports_dir)
+    ws = Workspace.create(spark, "incremental_drift")
+    jobs.incremental_run_job(p, ws)
+    incremental = read_monthly_table(spark, ws.monthly)
+    full = models.business_monthly_ratings(
+        models.stg_reviews(read_lake(spark, ws.lake)), jobs.staged_business(spark, ws)
+    )
+    return analytics.table_drift(incremental, full)

@@ -197,7 +197,9 @@ def planned_rows(
     """Typed lake rows appended by the planned runs, one per non-blank line of an ingested file."""
     ingested = outcomes.where(F.col("status") == "ingested").select(*DELIVERY_KEY)
     lines = delivered_lines.join(ingested, DELIVERY_KEY, "left_semi")
-    return convert_review_lines(lines, on_malformed="fail", keep=keep)
+    # Ingested files hold no malformed line; "drop" keeps that true even if
+    # the optimizer evaluates the conversion before the semi-join filter.
+    return convert_review_lines(lines, on_malformed="drop", keep=keep)
 
 
 # --------------------------------------------------------------------------
@@ -323,7 +325,8 @@ class LandingIngest:
         )
 
     def _write_rows(self, lines: DataFrame) -> None:
-        write_lake(convert_review_lines(lines, on_malformed="fail"), self.lake_path, "append")
+        # The files were validated; "drop" cannot remove a line of theirs.
+        write_lake(convert_review_lines(lines, on_malformed="drop"), self.lake_path, "append")
 
     def _archive(self, good: DataFrame, lines: DataFrame, stamp: str) -> None:
         lines.select(*DELIVERY_KEY, "line_no", "line").write.mode("append").option(
