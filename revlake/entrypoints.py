@@ -317,9 +317,53 @@ def late_reviews_outside_window(spark: SparkSession, exports_dir: str) -> DataFr
     )
 
 
+class IngestStopped(RuntimeError):
+    """Raised by a step hook to stop an ingest at a chosen point."""
+
+
+def _stop_once_at(step: str, after: int):
+    """A step hook that stops the ingest the first time ``step`` completes after ``after`` calls."""
+    seen = {"n": 0, "stopped": False}
+
+    def hook(name: str, run_id: int) -> None:
+        if name == step and not seen["stopped"]:
+            seen["n"] += 1
+            if seen["n"] > after:
+                seen["stopped"] = True
+                raise IngestStopped(f"stopped after {name} in run {run_id}")
+
+    return hook
+
+
 def resume_ingest_after_stop(spark: SparkSession, exports_dir: str) -> DataFrame:
-    """Ingest with a restart after a stop; the ledger equals an uninterrupted run's."""
-    _, _, job = _run_ingest(spark, exports_dir, "resume_ingest_after_stop")
+    """Stop the landing ingest twice mid-run and restart it; return the final ledger.
+
+    The first stop falls after a file's rows are written and before it is
+    archived or recorded (its rows are then appended again on restart); the
+    second falls after archiving and before the ledger row (completed from
+    the archive on restart).  Each restart is a new ingest over the same
+    tables, resuming from their state.
+    """
+    p = _pipeline(spark, exports_dir)
+    ws = Workspace.create(spark, "resume_ingest_after_stop")
+    jobs.stage_bulk_reviews(p, ws)
+    stops = [_stop_once_at("rows_written", 1), _stop_once_at("archived", 2), None]
+    job = None
+    for hook in stops:
+        job = LandingIngest(
+            spark,
+            p.exports.landing_files(),
+            p.exports.delivered_review_lines(),
+            ws.path("ingest"),
+            ws.lake,
+            initial_ledger=p.exports.processed_files(),
+            on_step=hook,
+        )
+        try:
+            job.run_all(p.runs, p.first_clock, p.step)
+            break
+        except IngestStopped:
+            continue
     return job.ledger()
 
 
@@ -510,3 +554,55 @@ def incremental_drift(spark: SparkSession, exports_dir: str) -> DataFrame:
         models.stg_reviews(read_lake(spark, ws.lake)), jobs.staged_business(spark, ws)
     )
     return analytics.table_drift(incremental, full)
+
+
+# -- streams over the lake ---------------------------------------------------------------------
+
+
+def _lake_stream_scenario(spark: SparkSession, exports_dir: str, name: str, drain):
+    """Stage the bulk export, drain the stream, then after each landing run drain it again."""
+    p = _pipeline(spark, exports_dir)
+    ws = Workspace.create(spark, name)
+    jobs.stage_bulk_reviews(p, ws)
+    drain(p, ws)
+    job = LandingIngest(
+        spark,
+        p.exports.landing_files(),
+        p.exports.delivered_review_lines(),
+        ws.path("ingest"),
+        ws.lake,
+        initial_ledger=p.exports.processed_files(),
+    )
+    arrivals = job.arrival_runs()
+    for r in range(1, p.runs + 1):
+        if r in arrivals:
+            report = job.run(r, p.clock(r))
+            if report.rows_appended or report.files_ingested:
+                drain(p, ws)
+    return p, ws
+
+
+def stream_dedupe_latest(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Latest version of every review kept by a stream over the lake, run by run."""
+    from revlake.streaming.state import read_latest, start_latest_versions
+
+    def drain(p, ws):
+        start_latest_versions(spark, ws.lake, ws.path("state", "latest"), ws.path("checkpoints", "latest"))
+
+    _, ws = _lake_stream_scenario(spark, exports_dir, "stream_dedupe_latest", drain)
+    return read_latest(spark, ws.path("state", "latest"))
+
+
+def stream_upsert_monthly_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Monthly table kept current by upserting the business months each landing run touches."""
+    from revlake.streaming.state import start_monthly_upserts
+
+    def drain(p, ws):
+        if not jobs.table_exists_at(ws.business):
+            jobs.stage_dimensions(p, ws, users=False)
+        start_monthly_upserts(
+            spark, ws.lake, jobs.staged_business(spark, ws), ws.monthly, ws.path("checkpoints", "monthly")
+        )
+
+    _, ws = _lake_stream_scenario(spark, exports_dir, "stream_upsert_monthly_ratings", drain)
+    return read_monthly_table(spark, ws.monthly)

@@ -28,6 +28,7 @@ models that need "the lake after run N" without replaying the runs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -256,8 +257,12 @@ class LandingIngest:
         state_path: str,
         lake_path: str,
         initial_ledger: DataFrame | None = None,
+        on_step: Callable[[str, int], None] | None = None,
     ) -> None:
         self.spark = spark
+        # Called after each durable step ("rows_written", "archived",
+        # "recorded") with the run id, e.g. for progress metrics.
+        self.on_step = on_step or (lambda step, run_id: None)
         self.landing_files = landing_files.select(*DELIVERY_KEY).distinct()
         self.delivered_lines = delivered_lines
         self.lake_path = lake_path
@@ -380,6 +385,24 @@ class LandingIngest:
         if not run_ids:
             return report
         taken = listed.where(take).select(*DELIVERY_KEY)
+        self.ingest_taken(taken, run_ids, run_id, clock, report)
+        return report
+
+    def ingest_taken(
+        self,
+        taken: DataFrame,
+        run_ids: list[int],
+        run_id: int,
+        clock: dt.datetime,
+        report: RunReport | None = None,
+    ) -> RunReport:
+        """Validate the taken deliveries and ingest those without a malformed line.
+
+        ``taken(file_name, run_id)`` must already exclude names in the ledger;
+        ``run_ids`` are their delivery runs (used to prune the line scan).
+        """
+        stamp = clock.strftime("%Y-%m-%dT%H:%M:%SZ")
+        report = report or RunReport(run_id)
         # Materialise the taken files before anything is written: the ledger
         # grows during the run and must not change which files this run takes.
         stats = (
@@ -409,8 +432,11 @@ class LandingIngest:
         good = stats.where(F.col("malformed_lines") == 0)
         good_lines = self._lines_of(good, run_ids)
         self._write_rows(good_lines)
+        self.on_step("rows_written", run_id)
         self._archive(good, good_lines, stamp)
+        self.on_step("archived", run_id)
         self._record(good, stamp)
+        self.on_step("recorded", run_id)
         report.files_ingested = int(totals["good"])
         report.rows_appended = int(totals["rows"] or 0)
         return report

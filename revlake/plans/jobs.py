@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from revlake.functions.time import cutoff_value
 from revlake.operators.merge import (
-    delete_insert,
     read_monthly_table,
     rebuild_months,
     table_exists,
@@ -28,6 +27,7 @@ from revlake.plans.quality import QualityGateError, enforce, quality_report, wri
 from revlake.schemas import STG_BUSINESS_COLUMNS, STG_USER_COLUMNS
 from revlake.session import Workspace
 from revlake.sources.lake import read_lake, write_lake
+from revlake.sources.paths import table_exists as path_has_table
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,10 @@ def stage_dimensions(pipeline: ReviewPipeline, ws: Workspace, users: bool = True
     return counts
 
 
+def table_exists_at(path: str) -> bool:
+    return path_has_table(path)
+
+
 def staged_business(spark: SparkSession, ws: Workspace) -> DataFrame:
     return spark.read.parquet(ws.business).select(*STG_BUSINESS_COLUMNS)
 
