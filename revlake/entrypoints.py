@@ -606,3 +606,19 @@ def stream_upsert_monthly_ratings(spark: SparkSession, exports_dir: str) -> Data
 
     _, ws = _lake_stream_scenario(spark, exports_dir, "stream_upsert_monthly_ratings", drain)
     return read_monthly_table(spark, ws.monthly)
+
+
+def compact_lake_partitions(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Ingest the sixty runs (many small files per year), compact every year; return the rows."""
+    from revlake.operators.compaction import compact_partitions
+
+    p, ws, _ = _run_ingest(spark, exports_dir, "compact_lake_partitions")
+    compact_partitions(spark, read_lake(spark, ws.lake), ws.lake, "review_year")
+    return read_lake(spark, ws.lake)
+
+
+def predict_review_stars(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Fit a text model of star ratings and predict every deduplicated review's stars."""
+    from revlake.plans.learning import predict_stars
+
+    return predict_stars(_pipeline(spark, exports_dir).reviews_deduped())
