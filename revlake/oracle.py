@@ -1,12 +1,28 @@
-"""DuckDB statements of what some queries return, used to test the Spark plans.
-
-Each statement reads the export tables as views named after them.  Shared
-CTEs rebuild the lake with the same rules as the Spark code, written
-independently in DuckDB's dialect.
-"""
+"""Reference SQL by query name, for comparing the Spark plans with DuckDB."""
 
 from __future__ import annotations
 
+from revlake.plans import reference_sql as R
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return {
+        "stage_reviews": R.STAGE_REVIEWS_SQL,
+        "stage_business": R.STAGE_BUSINESS_SQL,
+        "stage_users": R.STAGE_USERS_SQL,
+        "stg_reviews": R.STG_REVIEWS_SQL,
+        "reviews_deduped": R.REVIEWS_DEDUPED_SQL,
+        "reviews_per_year": R.REVIEWS_PER_YEAR_SQL,
+        "monthly_rollup": R.MONTHLY_ROLLUP_SQL,
+        "business_monthly_ratings": R.BUSINESS_MONTHLY_RATINGS_SQL,
+        "ingest_incremental": R.INGEST_LEDGER_SQL,
+        "resume_ingest_after_stop": R.INGEST_LEDGER_SQL,
+        "reprocess_window_reviews": R.REPROCESS_WINDOW_REVIEWS_SQL,
+        "refresh_incremental": R.REFRESH_INCREMENTAL_SQL,
+        "quality_report": R.QUALITY_REPORT_SQL,
+        "load_record_counts": R.LOAD_RECORD_COUNTS_SQL,
+        "malformed_lines": R.MALFORMED_LINES_SQL,
+        "rating_distribution": R.RATING_DISTRIBUTION_SQL,
+        "top_businesses_per_month": R.TOP_BUSINESSES_PER_MONTH_SQL,
+        "pending_landing_files": R.PENDING_LANDING_FILES_SQL,
+    }

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.time import cutoff_value
 from revlake.operators.merge import (
+    delete_insert,
     read_monthly_table,
     rebuild_months,
     table_exists,
