@@ -41,19 +41,50 @@ def is_blank(line: Column | str) -> Column:
     return _col(line).rlike(BLANK_LINE)
 
 
-def json_object(line: Column | str) -> Column:
-    """VARIANT of the line when it is exactly one JSON object, else NULL."""
-    line = _col(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+def wrapped_json(line: Column | str) -> Column:
+    """The line parsed as the JSON array ``[line]`` (NULL when that is not valid JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit("]")))
+
+
+def object_from_wrapped(wrapped: Column | str, line: Column | str) -> Column:
+    """VARIANT of the line's object given its parsed ``[line]`` wrapper, else NULL.
+
+    The second parse, as ``[line,1]``, only runs for lines containing ``]``.
+    """
+    wrapped, line = _col(wrapped), _col(line)
     element = F.variant_get(wrapped, "$[0]", "variant")
     single = element.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
     twice = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",1]")))
-    closed_by_wrapper = (F.instr(line, "]") == 0) | (
+    closed_by_wrapper = F.when(F.instr(line, "]") == 0, F.lit(True)).otherwise(
         F.variant_get(twice, "$[1]", "variant").isNotNull()
         & F.variant_get(twice, "$[2]", "variant").isNull()
     )
     starts_object = line.rlike(r"^\s*\{")
-    return F.when(single & closed_by_wrapper & starts_object, element)
+    return F.when(single & starts_object & closed_by_wrapper, element)
+
+
+def json_object(line: Column | str) -> Column:
+    """VARIANT of the line when it is exactly one JSON object, else NULL.
+
+    A single expression, convenient in filters.  Plans that read many fields
+    should materialise :func:`wrapped_json` in its own projection first (see
+    :func:`with_parsed_objects`): an expression repeated inside ``CASE``
+    branches is not shared, so the line would be parsed once per use.
+    """
+    return object_from_wrapped(wrapped_json(line), line)
+
+
+def with_parsed_objects(lines, line_col: str = "line", keep_blank: bool = False):
+    """Add ``blank`` and ``obj`` to a lines DataFrame, parsing each line once.
+
+    The parsed wrapper is its own projection column and is referenced
+    several times by the next one, so the optimizer keeps it materialised
+    instead of inlining (and re-running) the parse into every use.
+    """
+    out = lines.withColumn("blank", is_blank(line_col))
+    out = out.withColumn("_wrapped", F.when(~F.col("blank"), wrapped_json(line_col)))
+    out = out.withColumn("obj", object_from_wrapped("_wrapped", line_col)).drop("_wrapped")
+    return out
 
 
 def json_field(obj: Column | str, name: str) -> Column:

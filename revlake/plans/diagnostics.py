@@ -17,6 +17,7 @@ from revlake.functions.json_lines import (
     json_object,
     json_string,
     json_type,
+    with_parsed_objects,
 )
 from revlake.functions.time import parse_review_ts
 
@@ -30,9 +31,7 @@ CAST_FIELDS = {
 
 def with_objects(lines: DataFrame) -> DataFrame:
     """Lines plus ``blank`` and ``obj`` (NULL unless exactly one JSON object)."""
-    return lines.withColumn("blank", is_blank("line")).withColumn(
-        "obj", F.when(~F.col("blank"), json_object("line"))
-    )
+    return with_parsed_objects(lines)
 
 
 def well_formed(lines: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlake.functions.json_lines import is_blank, json_object
+from revlake.functions.json_lines import with_parsed_objects
 from revlake.functions.names import matches_review_file
 from revlake.functions.time import UTC_STAMP_FORMAT
 from revlake.plans.staging import convert_review_lines
@@ -57,12 +57,13 @@ DELIVERY_KEY = ["file_name", "run_id"]
 
 def line_stats(delivered_lines: DataFrame) -> DataFrame:
     """Per delivered file: non-blank records, blank lines and malformed lines."""
-    blank = is_blank("line")
-    malformed = ~blank & json_object("line").isNull()
-    return delivered_lines.groupBy(*DELIVERY_KEY).agg(
-        F.count_if(~blank).alias("records"),
-        F.count_if(blank).alias("blank_lines"),
-        F.count_if(malformed).alias("malformed_lines"),
+    flagged = with_parsed_objects(delivered_lines.select(*DELIVERY_KEY, "line")).select(
+        *DELIVERY_KEY, "blank", (~F.col("blank") & F.col("obj").isNull()).alias("malformed")
+    )
+    return flagged.groupBy(*DELIVERY_KEY).agg(
+        F.count_if(~F.col("blank")).alias("records"),
+        F.count_if("blank").alias("blank_lines"),
+        F.count_if("malformed").alias("malformed_lines"),
     )
 
 
@@ -198,9 +199,9 @@ def planned_rows(
     """Typed lake rows appended by the planned runs, one per non-blank line of an ingested file."""
     ingested = outcomes.where(F.col("status") == "ingested").select(*DELIVERY_KEY)
     lines = delivered_lines.join(ingested, DELIVERY_KEY, "left_semi")
-    # Ingested files hold no malformed line; "drop" keeps that true even if
-    # the optimizer evaluates the conversion before the semi-join filter.
-    return convert_review_lines(lines, on_malformed="drop", keep=keep)
+    # Ingested files hold no malformed line, so nothing needs checking here;
+    # "keep" adds no filter that would re-run the parse.
+    return convert_review_lines(lines, on_malformed="keep", keep=keep)
 
 
 # --------------------------------------------------------------------------
@@ -330,8 +331,8 @@ class LandingIngest:
         )
 
     def _write_rows(self, lines: DataFrame) -> None:
-        # The files were validated; "drop" cannot remove a line of theirs.
-        write_lake(convert_review_lines(lines, on_malformed="drop"), self.lake_path, "append")
+        # The files were validated, so every non-blank line is an object.
+        write_lake(convert_review_lines(lines, on_malformed="keep"), self.lake_path, "append")
 
     def _archive(self, good: DataFrame, lines: DataFrame, stamp: str) -> None:
         lines.select(*DELIVERY_KEY, "line_no", "line").write.mode("append").option(

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.functions.json_lines import (
-    is_blank,
-    json_object,
     json_string,
     lenient_double,
     lenient_int,
     lenient_long,
+    with_parsed_objects,
 )
 from revlake.functions.time import parse_review_ts
 from revlake.schemas import (
@@ -48,9 +47,7 @@ def _location(lines: DataFrame) -> Column:
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Add ``blank`` and ``obj`` (VARIANT of a well-formed object, else NULL)."""
-    return lines.withColumn("blank", is_blank("line")).withColumn(
-        "obj", F.when(~F.col("blank"), json_object("line"))
-    )
+    return with_parsed_objects(lines)
 
 
 def object_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
