@@ -43,30 +43,29 @@ def _per_business_month(deduped: DataFrame) -> DataFrame:
 
 
 def orphan_reviews(deduped: DataFrame, business: DataFrame) -> DataFrame:
-    """Reviews whose business id no staged business has (NULL ids form one row)."""
+    """Reviews whose business id no staged business has (NULL ids form one row).
+
+    Reviews are aggregated per business before the anti-join: the grouping
+    key is the join key, so the result is the same and a hot business
+    reaches the join as one row.
+    """
     known = business.select("business_id").where(F.col("business_id").isNotNull()).distinct()
-    return (
-        deduped.join(known, "business_id", "left_anti")
-        .groupBy("business_id")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.min("review_ts").alias("first_review_ts"),
-            F.max("review_ts").alias("last_review_ts"),
-        )
+    per_business = deduped.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.min("review_ts").alias("first_review_ts"),
+        F.max("review_ts").alias("last_review_ts"),
     )
+    return per_business.join(known, "business_id", "left_anti")
 
 
 def orphan_user_reviews(deduped: DataFrame, users: DataFrame) -> DataFrame:
-    """Reviews whose author no staged user has (NULL ids form one row)."""
+    """Reviews whose author no staged user has (NULL ids form one row), aggregated first."""
     known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    return (
-        deduped.join(known, "user_id", "left_anti")
-        .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.count_distinct("business_id").alias("businesses"),
-        )
+    per_user = deduped.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("business_id").alias("businesses"),
     )
+    return per_user.join(known, "user_id", "left_anti")
 
 
 def _review_counts(deduped: DataFrame) -> DataFrame:

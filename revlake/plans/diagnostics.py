@@ -160,26 +160,28 @@ def schema_drift_report(review_lines: DataFrame) -> DataFrame:
 def exact_duplicate_lines(review_lines: DataFrame) -> DataFrame:
     """Non-blank line texts occurring on two or more lines, keyed by their SHA-256.
 
-    Lines are grouped by the digest, not the text, so the shuffle carries 64
-    hex characters per line instead of the whole review; partial aggregation
-    collapses a text repeated many times before the shuffle.
+    The first aggregation shuffles only digests and delivery keys, never the
+    text, and partial aggregation collapses a text repeated many times before
+    the shuffle.  Only lines whose digest repeats are read again to take one
+    copy of the text and parse its review id.
     """
-    groups = (
-        review_lines.where(~is_blank("line"))
-        .select(
-            F.sha2(F.col("line"), 256).alias("line_sha256"),
-            "line",
-            F.struct("file_name", "run_id").alias("delivery"),
-        )
-        .groupBy("line_sha256")
+    hashed = review_lines.where(~is_blank("line")).select(
+        F.sha2(F.col("line"), 256).alias("line_sha256"), "file_name", "run_id", "line"
+    )
+    repeated = (
+        hashed.groupBy("line_sha256")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("delivery").alias("deliveries"),
-            F.any_value("line").alias("line"),
+            F.count_distinct(F.struct("file_name", "run_id")).alias("deliveries"),
         )
         .where(F.col("occurrences") >= 2)
     )
-    return groups.select(
+    texts = (
+        hashed.join(repeated.select("line_sha256"), "line_sha256", "left_semi")
+        .groupBy("line_sha256")
+        .agg(F.any_value("line").alias("line"))
+    )
+    return repeated.join(texts, "line_sha256").select(
         "line_sha256",
         json_string(json_object("line"), "review_id").alias("review_id"),
         F.col("occurrences").cast("bigint").alias("occurrences"),

@@ -24,7 +24,13 @@ from revlake.operators.merge import (
 from revlake.plans import models, staging
 from revlake.plans.ingest import LandingIngest, RunReport
 from revlake.plans.pipeline import REPROCESS_MONTHS, ReviewPipeline
-from revlake.plans.quality import QualityGateError, enforce, quality_report, write_report
+from revlake.plans.quality import (
+    QualityGateError,
+    enforce,
+    failed_checks,
+    quality_report,
+    write_report,
+)
 from revlake.schemas import STG_BUSINESS_COLUMNS, STG_USER_COLUMNS
 from revlake.session import Workspace
 from revlake.sources.lake import read_lake, write_lake
@@ -108,21 +114,39 @@ def rebuild_from(spark: SparkSession, ws: Workspace, from_month: dt.datetime) ->
 # -- checks ---------------------------------------------------------------------
 
 
-def check_workspace(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The fifteen checks over the workspace's stored lake, dimensions and monthly table."""
+def check_workspace(spark: SparkSession, ws: Workspace, latest: DataFrame | None = None) -> DataFrame:
+    """The fifteen checks over the workspace's stored lake, dimensions and monthly table.
+
+    ``latest`` is a maintained latest-version table to check instead of
+    deduplicating the whole lake again.
+    """
     stg = models.stg_reviews(read_lake(spark, ws.lake))
     return quality_report(
         stg,
         staged_business(spark, ws),
         staged_users(spark, ws),
-        models.reviews_deduped(stg),
+        models.reviews_deduped(stg) if latest is None else latest,
         read_monthly_table(spark, ws.monthly),
     )
 
 
-def run_checks(spark: SparkSession, ws: Workspace, label: str) -> DataFrame:
+def run_checks(
+    spark: SparkSession, ws: Workspace, label: str, latest: DataFrame | None = None
+) -> DataFrame:
     """Write the check report for ``label`` and return it (checks run after publishing)."""
-    return write_report(check_workspace(spark, ws), ws.reports, label)
+    return write_report(check_workspace(spark, ws, latest), ws.reports, label)
+
+
+def refresh_latest(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Merge lake files not yet seen into the latest-version table; return the table.
+
+    A file-source stream over the lake remembers, in its checkpoint, which
+    files it has merged, so each file is merged once even across failures.
+    """
+    from revlake.streaming.state import read_latest, start_latest_versions
+
+    start_latest_versions(spark, ws.lake, ws.path("state", "latest"), ws.path("checkpoints", "latest"))
+    return read_latest(spark, ws.path("state", "latest"))
 
 
 # -- end-to-end jobs ------------------------------------------------------------
@@ -172,7 +196,10 @@ def incremental_run_job(
     """Scheduled invocations 1..runs: ingest new files, refresh the table, run the checks.
 
     Before the first invocation the lake holds the bulk export and the
-    dimensions are staged; dimensions are never reloaded.  An invocation stops
+    dimensions are staged; dimensions are never reloaded.  The checks on
+    deduplicated reviews read a latest-version table that each invocation
+    updates with only the lake files it added (see :func:`refresh_latest`),
+    instead of deduplicating the whole lake every time.  An invocation stops
     at its first failing stage; later invocations still run.
 
     With ``skip_unchanged`` the ingest step of an invocation before which no
@@ -187,6 +214,7 @@ def incremental_run_job(
     runs = pipeline.runs if runs is None else runs
     stage_bulk_reviews(pipeline, ws, mode="overwrite")
     stage_dimensions(pipeline, ws)
+    latest = refresh_latest(spark, ws)
     ingest_job = LandingIngest(
         spark,
         pipeline.exports.landing_files(),
@@ -199,6 +227,7 @@ def incremental_run_job(
     arrivals = ingest_job.arrival_runs() if skip_unchanged else set(range(1, runs + 1))
     last_cutoff: dt.datetime | None = None
     last_report: DataFrame | None = None
+    last_failed: list[str] = []
     for r in range(1, runs + 1):
         inv = Invocation(r, pipeline.clock(r))
         result.invocations.append(inv)
@@ -218,6 +247,8 @@ def incremental_run_job(
                 and last_report is not None
                 and table_exists(spark, ws.monthly)
             )
+            if changed:
+                latest = refresh_latest(spark, ws)
             if not reuse:
                 refresh_monthly(spark, ws, inv.clock, months)
                 inv.refreshed = True
@@ -225,14 +256,15 @@ def incremental_run_job(
             stage = "checks"
             label = f"run_{r:04d}"
             if reuse:
-                report = write_report(last_report, ws.reports, label)
+                write_report(last_report, ws.reports, label, read_back=False)
             else:
-                report = run_checks(spark, ws, label)
-            last_report = report.checkpoint(eager=True)
-            enforce(last_report)
+                last_report = run_checks(spark, ws, label, latest).checkpoint(eager=True)
+                last_failed = failed_checks(last_report)
+            if last_failed:
+                raise QualityGateError(last_report, last_failed)
         except QualityGateError as exc:
             inv.failed_stage, inv.error = stage, str(exc)
-            log.warning("invocation %s failed its checks: %s", r, exc)
+            log.info("invocation %s failed its checks: %s", r, exc)
         except Exception as exc:  # an invocation stops at its first failing stage
             inv.failed_stage, inv.error = stage, repr(exc)
             log.warning("invocation %s failed at %s: %r", r, stage, exc)

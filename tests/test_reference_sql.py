@@ -26,6 +26,32 @@ FAST = [
     "top_businesses_per_month",
     "pending_landing_files",
     "ingest_incremental",
+    "city_monthly_ratings",
+    "category_monthly_ratings",
+    "orphan_reviews",
+    "orphan_user_reviews",
+    "business_first_last_review",
+    "business_review_count_check",
+    "business_star_reconciliation",
+    "review_version_history",
+    "review_id_conflicts",
+    "edited_reviews",
+    "user_activity_summary",
+    "review_weekday_hour_activity",
+    "rolling_three_month_ratings",
+    "new_vs_returning_reviewers",
+    "business_rating_trend",
+    "reviews_mentioning_term",
+    "user_friend_edges",
+    "business_open_hours",
+    "bad_review_dates",
+    "exact_duplicate_lines",
+    "check_not_null",
+    "check_unique",
+    "check_unique_combination",
+    "rebuild_months",
+    "reviewer_cohorts",
+    "compact_lake_partitions",
 ]
 
 
