@@ -302,6 +302,11 @@ def ingest_run_audit(spark: SparkSession, exports_dir: str) -> DataFrame:
     return ingest_plan.run_audit(spark, p.outcomes(), p.runs)
 
 
+def ingest_rejections(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per ingest run, the landing files it rejected for a malformed line."""
+    return ingest_plan.rejections(_pipeline(spark, exports_dir).outcomes())
+
+
 def late_reviews_outside_window(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Rows a run ingests that are dated before that run's reprocess cutoff."""
     p = _pipeline(spark, exports_dir)

@@ -154,6 +154,19 @@ def pending_files(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def rejections(outcomes: DataFrame) -> DataFrame:
+    """Per run, the taken files rejected for a malformed line (they stay and recur)."""
+    listing = run_listing(outcomes)
+    return listing.where(
+        F.col("matches") & ~F.col("in_ledger") & (F.col("malformed_lines") > 0)
+    ).select(
+        F.col("listed_run").cast("bigint").alias("run_id"),
+        "file_name",
+        F.col("run_id").cast("bigint").alias("delivered_run"),
+        F.col("malformed_lines").cast("bigint").alias("malformed_lines"),
+    )
+
+
 def run_audit(spark: SparkSession, outcomes: DataFrame, runs: int) -> DataFrame:
     """Per run 1..runs: files present, matching, skipped, rejected, ingested and rows appended."""
     listing = run_listing(outcomes)

@@ -101,7 +101,9 @@ def test_runner_matches_plan_and_reruns_are_noops(spark, landing):
     assert sorted(r["review_id"] for r in planned.collect()) == lake
     again = job.run(6, ReviewPipeline(spark, "unused").clock(6))
     assert again.files_ingested == 0 and _ledger_rows(job.ledger()) == EXPECTED_LEDGER
-    assert job.rejections().count() == 2
+    stored = sorted(map(tuple, job.rejections().collect()))
+    planned = sorted(map(tuple, ingest.rejections(ingest.delivery_outcomes(listing, lines, manifest, 6)).collect()))
+    assert stored == planned == [(2, "reviews_bad.json", 2, 1), (3, "reviews_bad.json", 2, 1)]
     assert job.archive_index().count() == 3
 
 
