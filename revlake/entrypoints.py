@@ -132,9 +132,7 @@ def business_monthly_ratings(spark: SparkSession, exports_dir: str) -> DataFrame
     """Flagship: stage, ingest, build the monthly table in full and store it by month."""
     p = _pipeline(spark, exports_dir)
     ws = Workspace.create(spark, "business_monthly_ratings")
-    jobs.stage_bulk_reviews(p, ws)
-    jobs.append_ingested(p, ws)
-    jobs.stage_dimensions(p, ws, users=False)
+    jobs.stage_all(p, ws, ingest_runs=None, users=False)
     return jobs.build_monthly(spark, ws)
 
 
@@ -148,9 +146,7 @@ def sql_views(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Stage everything, register the SQL views and answer a query through them."""
     p = _pipeline(spark, exports_dir)
     ws = Workspace.create(spark, "sql_views")
-    jobs.stage_bulk_reviews(p, ws)
-    jobs.append_ingested(p, ws)
-    jobs.stage_dimensions(p, ws)
+    jobs.stage_all(p, ws, ingest_runs=None)
     models.register_views(
         spark, read_lake(spark, ws.lake), spark.read.parquet(ws.business), spark.read.parquet(ws.users)
     )
@@ -166,8 +162,7 @@ def _bulk_table(spark: SparkSession, exports_dir: str, name: str):
     """Workspace whose monthly table is built from the bulk export alone."""
     p = _pipeline(spark, exports_dir)
     ws = Workspace.create(spark, name)
-    jobs.stage_bulk_reviews(p, ws)
-    jobs.stage_dimensions(p, ws, users=False)
+    jobs.stage_all(p, ws, ingest_runs=0, users=False)
     jobs.build_monthly(spark, ws)
     return p, ws
 
@@ -202,9 +197,7 @@ def quality_report(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The fifteen checks over the lake after ingest, the dimensions and the full table."""
     p = _pipeline(spark, exports_dir)
     ws = Workspace.create(spark, "quality_report")
-    jobs.stage_bulk_reviews(p, ws)
-    jobs.append_ingested(p, ws)
-    jobs.stage_dimensions(p, ws)
+    jobs.stage_all(p, ws, ingest_runs=None)
     jobs.build_monthly(spark, ws)
     return jobs.run_checks(spark, ws, "quality_report")
 

@@ -165,3 +165,36 @@ def converts(obj: Column | str, name: str) -> Column:
     obj = _col(obj)
     value = json_field(obj, name)
     return _is_number(value) | _decimal_text(obj, name).isNotNull()
+
+
+def lenient_casts(df, casts: dict[str, str]):
+    """Apply a column-to-type map leniently to a DataFrame.
+
+    Values that do not convert become NULL, columns the map names but the
+    frame lacks are ignored, other columns pass through.  Strings convert
+    when their trimmed text is a decimal number; integral targets round
+    halves to even.
+    """
+    from pyspark.sql import types as T
+
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    out = df
+    for name, type_name in casts.items():
+        if name not in fields:
+            continue
+        col = F.col(name)
+        if isinstance(fields[name], T.StringType):
+            text = F.trim(col)
+            numeric = F.when(text.rlike(DECIMAL_TEXT), text).try_cast("decimal(38,18)")
+            if type_name in ("double", "float"):
+                numeric = F.when(text.rlike(DECIMAL_TEXT), text).try_cast(type_name)
+        elif isinstance(fields[name], T.NumericType):
+            numeric = col.try_cast("decimal(38,18)") if type_name not in ("double", "float") else col.try_cast(type_name)
+        else:
+            numeric = F.lit(None)
+        if type_name in ("double", "float"):
+            converted = numeric.try_cast(type_name)
+        else:
+            converted = F.bround(numeric, 0).try_cast(type_name)
+        out = out.withColumn(name, converted)
+    return out

@@ -54,4 +54,6 @@ def oracle_queries() -> dict[str, str]:
         "stream_file_quality_counts": R.FILE_QUALITY_COUNTS_SQL,
         "compact_lake_partitions": R.LAKE_ROWS_SQL,
         "reviewer_cohorts": R.REVIEWER_COHORTS_SQL,
+        "delete_insert": R.DELETE_INSERT_SQL,
+        "full_build_job": R.FULL_BUILD_JOB_SQL,
     }

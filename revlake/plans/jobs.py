@@ -74,6 +74,34 @@ def append_ingested(pipeline: ReviewPipeline, ws: Workspace, runs: int | None =
     write_lake(pipeline.ingested_rows(runs), ws.lake, "append")
 
 
+def stage_all(
+    pipeline: ReviewPipeline,
+    ws: Workspace,
+    ingest_runs: int | None = 0,
+    users: bool = True,
+    mode: str = "append",
+) -> None:
+    """Stage the lake and the dimensions, the independent jobs running concurrently.
+
+    The lake gets the bulk export plus, when ``ingest_runs`` is not 0, the
+    rows of ingest runs ``1..ingest_runs`` (``None``: all runs) in a single
+    write.  Spark schedules jobs submitted from several threads side by
+    side, so the small dimension jobs use cores the review job leaves idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def lake() -> None:
+        rows = pipeline.bulk_reviews()
+        if ingest_runs != 0:
+            rows = rows.unionByName(pipeline.ingested_rows(ingest_runs))
+        write_lake(rows, ws.lake, mode)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = [pool.submit(lake), pool.submit(stage_dimensions, pipeline, ws, users)]
+        for f in futures:
+            f.result()
+
+
 # -- monthly table --------------------------------------------------------------
 
 
@@ -160,8 +188,7 @@ def full_build_job(pipeline: ReviewPipeline, ws: Workspace) -> DataFrame:
     are overwritten, so nothing doubles.
     """
     spark = pipeline.spark
-    stage_bulk_reviews(pipeline, ws, mode="overwrite")
-    stage_dimensions(pipeline, ws)
+    stage_all(pipeline, ws, ingest_runs=0, mode="overwrite")
     build_monthly(spark, ws)
     report = run_checks(spark, ws, "full_build")
     return enforce(report)
@@ -212,8 +239,7 @@ def incremental_run_job(
     """
     spark = pipeline.spark
     runs = pipeline.runs if runs is None else runs
-    stage_bulk_reviews(pipeline, ws, mode="overwrite")
-    stage_dimensions(pipeline, ws)
+    stage_all(pipeline, ws, ingest_runs=0, mode="overwrite")
     latest = refresh_latest(spark, ws)
     ingest_job = LandingIngest(
         spark,

@@ -61,10 +61,10 @@ review_flags AS (
     )
 )"""
 
-# Outcome of every delivered landing file over runs 1..60.
-INGEST_CTES = LINES_CTE + r""",
+# Outcome of every delivered landing file over runs 1..60 ({runs}).
+_INGEST_TEMPLATE = LINES_CTE + r""",
 deliveries AS (
-    SELECT DISTINCT file_name, run_id FROM landing_files WHERE run_id BETWEEN 1 AND 60
+    SELECT DISTINCT file_name, run_id FROM landing_files WHERE run_id BETWEEN 1 AND {runs}
 ),
 delivery_stats AS (
     SELECT file_name, run_id,
@@ -90,6 +90,14 @@ ingested AS (
     FROM delivery_info i JOIN first_good g ON i.file_name = g.file_name AND i.run_id = g.ingest_run
 )"""
 
+
+def ingest_ctes(runs: int = 60) -> str:
+    """CTEs ending in ``ingested``: the files ingest runs 1..runs take in."""
+    return _INGEST_TEMPLATE.replace("{runs}", str(int(runs)))
+
+
+INGEST_CTES = ingest_ctes(60)
+
 LAKE_CTES = INGEST_CTES + f""",
 lake_lines AS (
     SELECT f.* FROM review_flags f WHERE f.run_id = 0 AND NOT f.blank
@@ -697,3 +705,58 @@ written AS (SELECT user_id, count(*) AS reviews FROM deduped WHERE user_id IS NO
 SELECT cohort_year, count(*) AS users, count(w.user_id) AS reviewing_users,
        CAST(coalesce(sum(w.reviews), 0) AS BIGINT) AS reviews
 FROM per_user p LEFT JOIN written w USING (user_id) GROUP BY 1"""
+
+
+# The monthly table from the bulk export, merged with the ratings of runs 1..30's rows.
+DELETE_INSERT_SQL = _with(ingest_ctes(30), BUSINESS_CTE, f"""
+appended AS (
+    SELECT {_review_columns('jline')}
+    FROM review_flags f JOIN ingested i USING (file_name, run_id) WHERE NOT f.blank
+),
+bulk AS (
+    SELECT {_review_columns('jline')} FROM review_flags WHERE run_id = 0 AND NOT blank
+),
+ranked_delta AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY review_ts DESC NULLS LAST,
+        business_id DESC NULLS LAST, user_id DESC NULLS LAST, stars DESC NULLS LAST, useful DESC NULLS LAST,
+        funny DESC NULLS LAST, cool DESC NULLS LAST, text DESC NULLS LAST) AS rn FROM appended) WHERE rn = 1
+),
+ranked_bulk AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY review_ts DESC NULLS LAST,
+        business_id DESC NULLS LAST, user_id DESC NULLS LAST, stars DESC NULLS LAST, useful DESC NULLS LAST,
+        funny DESC NULLS LAST, cool DESC NULLS LAST, text DESC NULLS LAST) AS rn FROM bulk) WHERE rn = 1
+),
+m_delta AS (
+    SELECT business_id, {_MONTH} AS review_month, count(*) AS review_cnt, avg(stars) AS avg_stars,
+           CAST(sum(useful) AS BIGINT) AS useful_votes, CAST(sum(funny) AS BIGINT) AS funny_votes,
+           CAST(sum(cool) AS BIGINT) AS cool_votes
+    FROM ranked_delta GROUP BY 1, 2
+),
+m_bulk AS (
+    SELECT business_id, {_MONTH} AS review_month, count(*) AS review_cnt, avg(stars) AS avg_stars,
+           CAST(sum(useful) AS BIGINT) AS useful_votes, CAST(sum(funny) AS BIGINT) AS funny_votes,
+           CAST(sum(cool) AS BIGINT) AS cool_votes
+    FROM ranked_bulk GROUP BY 1, 2
+),
+delta AS (
+    SELECT r.business_id, b.name, b.city, b.state, b.is_open, b.categories, r.review_month, r.review_cnt,
+           round(r.avg_stars, 3) AS avg_stars, r.useful_votes, r.funny_votes, r.cool_votes
+    FROM m_delta r JOIN business b USING (business_id)
+),
+target AS (
+    SELECT r.business_id, b.name, b.city, b.state, b.is_open, b.categories, r.review_month, r.review_cnt,
+           round(r.avg_stars, 3) AS avg_stars, r.useful_votes, r.funny_votes, r.cool_votes
+    FROM m_bulk r JOIN business b USING (business_id)
+)""") + """
+SELECT * FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.business_id IS NOT DISTINCT FROM t.business_id
+                  AND d.review_month IS NOT DISTINCT FROM t.review_month)
+UNION ALL SELECT * FROM delta"""
+
+# The fifteen checks of the batch job: bulk export only, no landing files.
+FULL_BUILD_JOB_SQL = (
+    QUALITY_REPORT_SQL.replace(
+        "SELECT f.* FROM review_flags f JOIN ingested i USING (file_name, run_id) WHERE NOT f.blank",
+        "SELECT f.* FROM review_flags f WHERE false",
+    )
+)

@@ -76,3 +76,15 @@ def test_rounding(spark):
     got = df.select(round_half_away(F.col("s") / F.col("n"), 3), round_to_half(F.col("s") / F.col("n"))).collect()
     assert got[0][0] == 4.037
     assert got[2][1] == 3.5  # 3.25 rounds up to 3.5
+
+
+def test_lenient_casts_on_a_frame(spark):
+    from revlake.functions.json_lines import lenient_casts
+
+    df = spark.createDataFrame(
+        [("7", 7.5, "x"), (" 4.5 ", 2.5, "y"), ("n/a", None, "z"), ("", 3.0, "w")],
+        "review_count string, fans double, name string",
+    )
+    out = lenient_casts(df, {"review_count": "bigint", "fans": "bigint", "stars": "double"})
+    assert out.columns == ["review_count", "fans", "name"]  # absent columns ignored
+    assert [tuple(r) for r in out.collect()] == [(7, 8, "x"), (4, 2, "y"), (None, None, "z"), (None, 3, "w")]

@@ -52,6 +52,8 @@ FAST = [
     "rebuild_months",
     "reviewer_cohorts",
     "compact_lake_partitions",
+    "delete_insert",
+    "full_build_job",
 ]
 
 
