@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from revlake.functions.time import cutoff_value
 from revlake.operators.merge import delete_insert as merge_delete_insert
-from revlake.operators.merge import read_monthly_table, write_monthly_table
-from revlake.operators.rollup import enrich_with_business, monthly_rollup
+from revlake.operators.merge import read_monthly_table
 from revlake.operators import checks as check_ops
 from revlake.plans import analytics, diagnostics, jobs, models, people, staging
 from revlake.plans import ingest as ingest_plan
 from revlake.plans.ingest import LandingIngest
-from revlake.plans.pipeline import FIRST_CLOCK, REPROCESS_MONTHS, ReviewPipeline
+from revlake.plans.pipeline import REPROCESS_MONTHS, ReviewPipeline
 from revlake.plans.quality import QualityGateError
 from revlake.schemas import LAKE_COLUMNS, STG_BUSINESS_COLUMNS, STG_USER_COLUMNS
 from revlake.session import Workspace

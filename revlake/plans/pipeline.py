@@ -10,7 +10,6 @@ what must be stored.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +98,3 @@ class ReviewPipeline:
     def users(self) -> DataFrame:
         """Typed user rows as staging returns them (no write)."""
         return typed_users(self.user_objects())
-
-    @cached_property
-    def ledger_start(self) -> DataFrame:
-        return self.exports.processed_files()

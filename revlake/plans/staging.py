@@ -33,10 +33,6 @@ from revlake.sources.lake import write_lake
 REVIEW_STRING_FIELDS = ["review_id", "user_id", "business_id"]
 
 
-class MalformedLineError(RuntimeError):
-    """A non-blank export line is not a JSON object."""
-
-
 def _location(lines: DataFrame) -> Column:
     parts = [F.lit("malformed JSON object in export line")]
     for c in ("file_name", "run_id", "line_no"):
@@ -209,13 +205,8 @@ def typed_users(objects: DataFrame) -> DataFrame:
     return objects.select(*entity_columns({}, USER_CASTS, STG_USER_COLUMNS))
 
 
-def read_staged(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 __all__ = [
     "LAKE_COLUMNS",
-    "MalformedLineError",
     "convert_review_lines",
     "object_lines",
     "parsed_lines",

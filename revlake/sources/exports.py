@@ -33,8 +33,22 @@ class ExportTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
 
+    def lines_table(self, name: str, columns: list[str]) -> DataFrame:
+        """A line table, spread over the cluster's cores when it has fewer input splits.
+
+        Parsing JSON is the CPU-heavy step.  A table stored in a few large
+        row groups would otherwise be parsed by a few tasks; a round-robin
+        repartition spreads it.  At scale the input has far more splits than
+        cores and the table is read as is.
+        """
+        df = self.table(name).select(*columns)
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
+
     def review_lines(self) -> DataFrame:
-        return self.table("review_lines").select("file_name", "run_id", "line_no", "line")
+        return self.lines_table("review_lines", ["file_name", "run_id", "line_no", "line"])
 
     def bulk_review_lines(self) -> DataFrame:
         """Lines of the bulk review export (run 0)."""
@@ -45,10 +59,10 @@ class ExportTables:
         return self.review_lines().where(F.col("run_id") >= 1)
 
     def business_lines(self) -> DataFrame:
-        return self.table("business_lines").select("file_name", "line_no", "line")
+        return self.lines_table("business_lines", ["file_name", "line_no", "line"])
 
     def user_lines(self) -> DataFrame:
-        return self.table("user_lines").select("file_name", "line_no", "line")
+        return self.lines_table("user_lines", ["file_name", "line_no", "line"])
 
     def landing_files(self) -> DataFrame:
         """Delivered files, one row per (file_name, run_id); copies collapse."""
