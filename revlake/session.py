@@ -28,6 +28,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and split sizes for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at the larger of two waves per core and one
+    partition per ``target_partition_bytes`` of input, capped at 100,000 so
+    the per-map-task shuffle bookkeeping stays small; adaptive execution
+    coalesces them at run time and splits skewed ones.  Input splits use the
+    same target size.
+    """
+    partitions = min(
+        100_000, max(2 * total_cores, -(-int(input_bytes) // target_partition_bytes))
+    )
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "revlake", **conf: str) -> SparkSession:
     """A session with the recommended settings plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)
