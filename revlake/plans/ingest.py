@@ -325,17 +325,28 @@ class LandingIngest:
 
     # -- steps ---------------------------------------------------------------
     def _recover(self, stamp: str) -> int:
-        """Record archived files whose ledger row is missing after a stop."""
+        """Record archived files whose ledger row is missing after a stop.
+
+        The row takes the time its file was archived, which is when the run
+        that processed it recorded everything else about it.
+        """
         missing = (
             self.archive_index()
             .join(self._ledger_names(), "file_name", "left_anti")
             .groupBy("file_name")
-            .agg(F.max_by("record_count", "run_id").alias("record_count"))
+            .agg(
+                F.max_by("record_count", "run_id").alias("record_count"),
+                F.max_by("archived_at_utc", "run_id").alias("stamp"),
+            )
             .checkpoint(eager=True)
         )
         n = missing.count()
         if n:
-            self._record(missing, stamp)
+            missing.select(
+                F.col("file_name").alias("filename"),
+                F.coalesce("stamp", F.lit(stamp)).alias("processed_at_utc"),
+                F.col("record_count").cast("bigint").alias("record_count"),
+            ).write.mode("append").parquet(self.ledger_path)
         return n
 
     def _lines_of(self, files: DataFrame, run_ids: list[int]) -> DataFrame:
