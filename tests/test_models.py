@@ -33,7 +33,7 @@ def review(rid, uid, bid, stars, useful, funny, cool, text, when):
     return (rid, uid, bid, stars, useful, funny, cool, text, when, when.year if when else None)
 
 
-# The reference project's three-review fixture (names and texts made up for the test).
+# Three reviews, one id repeated with a later edit (names and texts made up for the test).
 FIXTURE = [
     review("r1", "u1", "b1", 5.0, 1, 0, 0, "great", ts(2020, 2, 1, 10)),
     review("r1", "u1", "b1", 4.0, 0, 0, 0, "edit", ts(2020, 2, 5, 10)),
