@@ -31,9 +31,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _path(name: str) -> str:
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+def _path(name: str) -> str | None:
+    """A variant path to a top-level field, or None when no quoting can express it."""
+    if "'" not in name:
+        return f"$['{name}']"
+    if '"' not in name:
+        return f'$["{name}"]'
+    return None
 
 
 def is_blank(line: Column | str) -> Column:
@@ -89,12 +93,18 @@ def with_parsed_objects(lines, line_col: str = "line", keep_blank: bool = False)
 
 def json_field(obj: Column | str, name: str) -> Column:
     """The field's value as a VARIANT; NULL when absent, variant-null when JSON null."""
-    return F.variant_get(_col(obj), _path(name), "variant")
+    path = _path(name)
+    if path is None:
+        return F.variant_get(_col(obj), "$", "map<string,variant>")[name]
+    return F.variant_get(_col(obj), path, "variant")
 
 
 def json_string(obj: Column | str, name: str) -> Column:
     """The field as a string: a JSON string unchanged, other values as JSON text."""
-    return F.variant_get(_col(obj), _path(name), "string")
+    path = _path(name)
+    if path is None:
+        return F.variant_get(json_field(obj, name), "$", "string")
+    return F.variant_get(_col(obj), path, "string")
 
 
 def json_type(value: Column | str) -> Column:
@@ -136,7 +146,7 @@ def lenient_double(obj: Column | str, name: str) -> Column:
     """A JSON number, or a string holding a decimal number, as DOUBLE; else NULL."""
     obj = _col(obj)
     value = json_field(obj, name)
-    return F.when(_is_number(value), F.try_variant_get(obj, _path(name), "double")).otherwise(
+    return F.when(_is_number(value), F.try_variant_get(value, "$", "double")).otherwise(
         (_decimal_text(obj, name)).try_cast("double")
     )
 
@@ -144,7 +154,7 @@ def lenient_double(obj: Column | str, name: str) -> Column:
 def _lenient_integral(obj: Column, name: str, type_name: str) -> Column:
     value = json_field(obj, name)
     as_decimal = F.when(
-        _is_number(value), F.try_variant_get(obj, _path(name), "decimal(38,18)")
+        _is_number(value), F.try_variant_get(value, "$", "decimal(38,18)")
     ).otherwise((_decimal_text(obj, name)).try_cast("decimal(38,18)"))
     # Integers round halves to even.
     return (F.bround(as_decimal, 0)).try_cast(type_name)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.functions.json_lines import (
+    json_field,
     json_string,
     lenient_double,
     lenient_int,
@@ -142,23 +143,35 @@ def entity_columns(
 
     Cast fields convert leniently; fields that only ever hold strings (or
     null) stay strings; any other field keeps its JSON value as a VARIANT.
+    Column names are unique ignoring case (Spark resolves names that way), so
+    a field whose name clashes with an earlier one gets a numeric suffix.
     """
     obj = F.col("obj")
     cols: list[Column] = []
+    used: set[str] = set()
+
+    def unique(name: str) -> str:
+        out, n = name, 1
+        while out.lower() in used:
+            n += 1
+            out = f"{name}_{n}"
+        used.add(out.lower())
+        return out
+
     for name in typed:
         if name in casts:
-            cols.append(_lenient(obj, name, casts[name]).alias(name))
+            cols.append(_lenient(obj, name, casts[name]).alias(unique(name)))
         else:
-            cols.append(json_string(obj, name).alias(name))
+            cols.append(json_string(obj, name).alias(unique(name)))
     for name, t in fields.items():
         if name in typed:
             continue
         if name in casts:
-            cols.append(_lenient(obj, name, casts[name]).alias(name))
+            cols.append(_lenient(obj, name, casts[name]).alias(unique(name)))
         elif t in ("STRING", "VOID"):
-            cols.append(json_string(obj, name).alias(name))
+            cols.append(json_string(obj, name).alias(unique(name)))
         else:
-            cols.append(F.variant_get(obj, f"$['{name}']", "variant").alias(name))
+            cols.append(json_field(obj, name).alias(unique(name)))
     return cols
 
 

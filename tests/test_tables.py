@@ -107,13 +107,14 @@ def test_stage_business_keeps_nested_fields(spark):
             ("b", 1, '{"business_id": "x", "review_count": "7", "hours": {"Monday": "9:0-17:0"}, "meta": {"k": [1]}}'),
             ("b", 2, '{"business_id": "y", "review_count": 7.0, "is_open": "n/a", "attributes": null}'),
             ("b", 3, ""),
+            ("b", 4, '{"business_id": "z", "Name": "upper", "o\'dd]": 1}'),
         ],
         "file_name string, line_no bigint, line string",
     )
-    assert stage_business(spark, lines, ws.business) == 2
+    assert stage_business(spark, lines, ws.business) == 3
     staged = spark.read.parquet(ws.business)
-    assert {"hours", "meta", "attributes"} <= set(staged.columns)
+    assert {"hours", "meta", "attributes", "Name_2", "o'dd]"} <= set(staged.columns)
     got = {r["business_id"]: (r["review_count"], r["is_open"]) for r in staged.collect()}
-    assert got == {"x": (7, None), "y": (7, None)}
+    assert got == {"x": (7, None), "y": (7, None), "z": (None, None)}
     hours = staged.select(F.variant_get("hours", "$.Monday", "string")).where("business_id = 'x'").first()[0]
     assert hours == "9:0-17:0"
