@@ -405,88 +405,107 @@ def check_unique_combination(spark: SparkSession, exports_dir: str) -> DataFrame
 
 
 def orphan_reviews(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Deduplicated reviews whose business the business export lacks, per business id."""
     p = _pipeline(spark, exports_dir)
     return analytics.orphan_reviews(p.reviews_deduped(), p.business())
 
 
 def orphan_user_reviews(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Deduplicated reviews whose author the user export lacks, per user id."""
     p = _pipeline(spark, exports_dir)
     return analytics.orphan_user_reviews(p.reviews_deduped(), p.users())
 
 
 def duplicate_businesses(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Business ids staged on several rows, with the fields that disagree."""
     cols = [c for c in STG_BUSINESS_COLUMNS if c != "business_id"]
     return people.duplicate_rows_report(_pipeline(spark, exports_dir).business(), "business_id", cols)
 
 
 def duplicate_users(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """User ids staged on several rows, with the fields that disagree."""
     cols = [c for c in STG_USER_COLUMNS if c != "user_id"]
     return people.duplicate_rows_report(_pipeline(spark, exports_dir).users(), "user_id", cols)
 
 
 def business_review_count_check(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Each staged business's stated review count against the reviews the lake holds."""
     p = _pipeline(spark, exports_dir)
     return analytics.business_review_count_check(p.reviews_deduped(), p.business())
 
 
 def business_first_last_review(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Every staged business with its review count and first and latest review time."""
     p = _pipeline(spark, exports_dir)
     return analytics.business_first_last_review(p.reviews_deduped(), p.business())
 
 
 def business_star_reconciliation(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Stated stars against the half-star-rounded mean of each business's reviews."""
     p = _pipeline(spark, exports_dir)
     return analytics.business_star_reconciliation(p.reviews_deduped(), p.business())
 
 
 def city_monthly_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Reviews, businesses and mean rating per normalised city, state and month."""
     p = _pipeline(spark, exports_dir)
     return analytics.city_monthly_ratings(p.reviews_deduped(), p.business())
 
 
 def category_monthly_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Reviews, businesses and mean rating per business category and month."""
     p = _pipeline(spark, exports_dir)
     return analytics.category_monthly_ratings(p.reviews_deduped(), p.business())
 
 
 def business_rating_trend(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Month-over-month change of each business's mean rating."""
     return analytics.business_rating_trend(_pipeline(spark, exports_dir).reviews_deduped())
 
 
 def top_businesses_per_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The ten most-reviewed businesses of every month."""
     return analytics.top_businesses_per_month(_pipeline(spark, exports_dir).reviews_deduped())
 
 
 def rating_distribution(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per business, reviews at each star level, other values, NULL stars and total."""
     return analytics.rating_distribution(_pipeline(spark, exports_dir).reviews_deduped())
 
 
 def review_version_history(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per review id: versions, time and rating spans, distinct texts."""
     return analytics.review_version_history(_pipeline(spark, exports_dir).stg_reviews())
 
 
 def edited_reviews(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Reviews whose latest version changed the rating of the earliest one."""
     return analytics.edited_reviews(_pipeline(spark, exports_dir).stg_reviews())
 
 
 def user_activity_summary(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per reviewing user: activity, mean rating and the review count the export states."""
     p = _pipeline(spark, exports_dir)
     return people.user_activity_summary(p.reviews_deduped(), p.users())
 
 
 def review_weekday_hour_activity(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Reviews and mean rating per ISO weekday and hour of the day."""
     return analytics.review_weekday_hour_activity(_pipeline(spark, exports_dir).reviews_deduped())
 
 
 def review_length_by_stars(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Text length statistics per star value."""
     return analytics.review_length_by_stars(_pipeline(spark, exports_dir).reviews_deduped())
 
 
 def rolling_three_month_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Trailing three-month reviews and mean rating per business month."""
     return analytics.rolling_three_month_ratings(_pipeline(spark, exports_dir).reviews_deduped())
 
 
 def new_vs_returning_reviewers(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per month: active, first-time and returning reviewers, and reviews."""
     return analytics.new_vs_returning_reviewers(_pipeline(spark, exports_dir).reviews_deduped())
 
 
@@ -498,10 +517,12 @@ def reviews_mentioning_term(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def approx_distinct_reviewers(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Reviews and approximate distinct reviewers per business and year."""
     return analytics.approx_distinct_reviewers(_pipeline(spark, exports_dir).reviews_deduped())
 
 
 def approx_text_length_quantiles(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of text length per year."""
     return analytics.approx_text_length_quantiles(_pipeline(spark, exports_dir).reviews_deduped())
 
 
@@ -515,29 +536,35 @@ def sample_reviews_by_year(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def user_friend_edges(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Distinct directed friend pairs from each user's friends text."""
     return people.user_friend_edges(_pipeline(spark, exports_dir).user_objects())
 
 
 def friend_graph_components(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Connected components of the friend graph over staged users."""
     p = _pipeline(spark, exports_dir)
     return people.friend_graph_components(p.users(), people.user_friend_edges(p.user_objects()))
 
 
 def user_influence_rank(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """PageRank of staged users over the directed friend graph."""
     p = _pipeline(spark, exports_dir)
     return people.user_influence_rank(p.users(), people.user_friend_edges(p.user_objects()))
 
 
 def elite_users_per_year(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Distinct users holding elite status per year."""
     return people.elite_users_per_year(_pipeline(spark, exports_dir).user_objects())
 
 
 def reviewer_cohorts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per sign-up year: users, reviewing users and their reviews."""
     p = _pipeline(spark, exports_dir)
     return people.reviewer_cohorts(p.users(), p.reviews_deduped())
 
 
 def business_open_hours(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Weekly opening spans per business and weekday, with minutes open."""
     return people.business_open_hours(_pipeline(spark, exports_dir).business_objects())
 
 
