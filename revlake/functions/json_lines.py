@@ -78,7 +78,7 @@ def json_object(line: Column | str) -> Column:
     return object_from_wrapped(wrapped_json(line), line)
 
 
-def with_parsed_objects(lines, line_col: str = "line", keep_blank: bool = False):
+def with_parsed_objects(lines, line_col: str = "line"):
     """Add ``blank`` and ``obj`` to a lines DataFrame, parsing each line once.
 
     The parsed wrapper is its own projection column and is referenced

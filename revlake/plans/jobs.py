@@ -283,7 +283,8 @@ def incremental_run_job(
             if reuse:
                 write_report(last_report, ws.reports, label, read_back=False)
             else:
-                last_report = run_checks(spark, ws, label, latest).checkpoint(eager=True)
+                last_report = check_workspace(spark, ws, latest).checkpoint(eager=True)
+                write_report(last_report, ws.reports, label, read_back=False)
                 last_failed = failed_checks(last_report)
             if last_failed:
                 raise QualityGateError(last_report, last_failed)
