@@ -88,3 +88,14 @@ def test_lenient_casts_on_a_frame(spark):
     out = lenient_casts(df, {"review_count": "bigint", "fans": "bigint", "stars": "double"})
     assert out.columns == ["review_count", "fans", "name"]  # absent columns ignored
     assert [tuple(r) for r in out.collect()] == [(7, 8, "x"), (4, 2, "y"), (None, None, "z"), (None, 3, "w")]
+
+
+def test_scale_conf_sizes_partitions():
+    from revlake.session import scale_conf
+
+    small = scale_conf(1 << 30, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"  # two waves on 8 cores
+    big = scale_conf(100 << 40, 8000)
+    assert big["spark.sql.shuffle.partitions"] == "100000"  # capped
+    mid = scale_conf(10 << 40, 1000)
+    assert mid["spark.sql.shuffle.partitions"] == str((10 << 40) // (256 << 20))
