@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -251,8 +252,9 @@ class LandingIngest:
 
     State lives in durable tables: the lake, the archive (files moved out of
     the landing folder, with their record counts), the ledger and the
-    rejections log.  Per taken file the order is: lake rows, archive entry,
-    ledger row.  A stop between the first two leaves the file in the folder,
+    rejections log.  Per taken file the order is: lake rows (with the archive
+    copy of its lines, written concurrently and idempotently), archive index
+    entry, ledger row.  A stop between the first two leaves the file in the folder,
     so the next start appends its rows again (at-least-once; deduplication
     absorbs the copy).  A stop between the last two is completed at the next
     start from the archive entry, so no file is recorded twice or lost and
@@ -358,10 +360,18 @@ class LandingIngest:
         # The files were validated, so every non-blank line is an object.
         write_lake(convert_review_lines(lines, on_malformed="keep"), self.lake_path, "append")
 
-    def _archive(self, good: DataFrame, lines: DataFrame, stamp: str) -> None:
-        lines.select(*DELIVERY_KEY, "line_no", "line").write.mode("append").option(
-            "compression", "zstd"
-        ).parquet(self.content_path)
+    def _copy_to_archive(self, lines: DataFrame) -> None:
+        """Copy the files' lines into the archive, one partition per delivered file.
+
+        The dynamic partition overwrite makes the copy idempotent: a file taken
+        again after a stop replaces its earlier copy instead of doubling it.
+        """
+        lines.select(*DELIVERY_KEY, "line_no", "line").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).option("compression", "zstd").partitionBy(*DELIVERY_KEY).parquet(self.content_path)
+
+    def _index(self, good: DataFrame, stamp: str) -> None:
+        """Record the files as moved out of the landing folder (the archive's commit)."""
         good.select(
             *DELIVERY_KEY,
             F.col("records").alias("record_count"),
@@ -456,9 +466,14 @@ class LandingIngest:
             return report
         good = stats.where(F.col("malformed_lines") == 0)
         good_lines = self._lines_of(good, run_ids)
-        self._write_rows(good_lines)
+        # The lake rows and the archive copy are independent writes, so they
+        # run as concurrent Spark jobs; the index entry follows both.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            copies = [pool.submit(self._write_rows, good_lines), pool.submit(self._copy_to_archive, good_lines)]
+            for f in copies:
+                f.result()
         self.on_step("rows_written", run_id)
-        self._archive(good, good_lines, stamp)
+        self._index(good, stamp)
         self.on_step("archived", run_id)
         self._record(good, stamp)
         self.on_step("recorded", run_id)
