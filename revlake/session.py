@@ -2,13 +2,13 @@
 
 Jobs write their tables below ``spark.checkpoint.dir``, the shared folder the
 cluster names for durable intermediate data; the same folder backs
-``DataFrame.checkpoint()``.  The library never invents a machine-local
-folder: callers that run without that setting (tests, local trials) set it on
-the session first.
+``DataFrame.checkpoint()``.  Only a session inside one process gets a temporary
+folder when that setting is missing.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -60,18 +60,22 @@ def build_session(master: str | None = None, app_name: str = "revlake", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A session that runs inside one process (``local[...]``) and names none gets a
+    new temporary folder; a cluster must name one that all its machines share.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    return root
+        if not root and context.master.split("[")[0] == "local":
+            root = tempfile.mkdtemp(prefix="revlake-")
+        if not root:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir()
 
 
 @dataclass(frozen=True)
