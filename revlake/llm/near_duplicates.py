@@ -32,6 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlake.llm.tables import bucketed
 from revlake.operators.graph import connected_components
 from revlake.session import checkpoint_root
 
@@ -39,7 +40,7 @@ WORDS = 5
 LIGHT = 32
 BLOCK = 2048
 
-_SLOT_BITS = 16
+_SLOT_BITS = 22
 _LONGEST_MATCH = 4
 # Bytes of text hashed at once.
 _AT_ONCE = 4_000_000
@@ -101,26 +102,38 @@ def _key(tokens: np.ndarray) -> int:
 
 
 def _frequency(docs: DataFrame, words: int) -> np.ndarray:
-    """Counts of shingles by the first bits of their hash."""
+    """Estimated counts of shingles by the first bits of their hash."""
+    part = 1 << 16
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << _SLOT_BITS, np.int64)
+        total = np.zeros(1 << _SLOT_BITS, np.int32)
         for batch in batches:
             for tokens in shingle_sets(batch["text"], words):
-                np.add.at(total, (tokens >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), 1)
-        yield pd.DataFrame({"slot": np.flatnonzero(total), "n": total[total > 0]})
-
-    table = np.zeros(1 << _SLOT_BITS, np.int64)
-    counts = docs.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    for row in counts.collect():
-        table[row["slot"]] = row["n"]
+                np.add.at(total, _slot(tokens), 1)
+        # A count of 255 in one task is high enough to tell a frequent shingle.
+        few = np.minimum(total, 255).astype(np.uint8)
+        starts = range(0, len(few), part)
+        yield pd.DataFrame({"start": list(starts), "counts": [few[i : i + part].tobytes() for i in starts]})
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = sum((np.frombuffer(c, np.uint8).astype(np.uint32) for c in group["counts"]), np.uint32(0))
+        return pd.DataFrame({"start": group["start"][:1], "counts": [total.tobytes()]})
+
+    schema = "start int, counts binary"
+    table = np.zeros(1 << _SLOT_BITS, np.uint32)
+    for row in docs.select("text").mapInPandas(count, schema).groupBy("start").applyInPandas(add, schema).collect():
+        table[row["start"] : row["start"] + part] = np.frombuffer(row["counts"], np.uint32)
     return table
 
 
+def _slot(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
 def prefix_of(tokens: np.ndarray, frequency: np.ndarray, noise: float) -> tuple[int, np.ndarray]:
     """The number of shared shingles to ask for, and the prefix that goes with it."""
     n = len(tokens)
-    count = frequency[(tokens >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]
+    count = frequency[_slot(tokens)].astype(np.float64)
     level = np.log2(np.maximum(count, 1)).astype(np.int8)
     order = np.lexsort((tokens, level))
     least = -(-4 * n // 5)
@@ -256,20 +269,24 @@ def near_duplicate_components(docs: DataFrame, words: int = WORDS, light: int =
     distinct = (
         signed.filter("n_shingles > 0")
         .groupBy("node")
-        .agg(F.first("n_shingles").alias("n"), F.first("matches").alias("matches"), F.first("prefix").alias("prefix"))
+        .agg(F.first("prefix").alias("prefix"))
     )
-    entries = distinct.select("node", "n", "matches", F.explode("prefix").alias("token"))
+    entries = distinct.select("node", F.explode("prefix").alias("token"))
     heads = entries.groupBy("token").agg(F.min("node").alias("head"), F.count("*").alias("size")).filter("size > 1")
     shared = entries.join(heads, "token").checkpoint()
 
-    few = shared.filter(F.col("size") <= light).select("token", "node", "n", "matches")
-    other = few.select("token", *[F.col(c).alias(f"{c}_2") for c in ("node", "n", "matches")])
+    few = shared.filter(F.col("size") <= light).select("token", "node")
+    needs = signed.select("node", F.col("n_shingles").alias("n"), "matches").distinct()
+    a, b = (needs.toDF(end, f"n_{end}", f"matches_{end}") for end in ("src", "dst"))
     pairs = (
-        few.join(other, "token")
-        .filter("node < node_2 AND 5 * least(n, n_2) >= 4 * greatest(n, n_2)")
-        .groupBy(F.col("node").alias("src"), F.col("node_2").alias("dst"))
-        .agg(F.count("*").alias("found"), F.first(F.least("matches", "matches_2")).alias("needed"))
-        .filter("found >= needed")
+        few.withColumnRenamed("node", "src")
+        .join(few.withColumnRenamed("node", "dst"), "token")
+        .filter("src < dst")
+        .groupBy("src", "dst")
+        .count()
+        .join(a, "src")
+        .join(b, "dst")
+        .filter("5 * least(n_src, n_dst) >= 4 * greatest(n_src, n_dst) AND count >= least(matches_src, matches_dst)")
         .select("src", "dst")
         .checkpoint()
     )
@@ -280,7 +297,7 @@ def near_duplicate_components(docs: DataFrame, words: int = WORDS, light: int =
     families = connected_components(ends, many)
 
     wanted = pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).union(families.select("id")).distinct()
-    sets = _sets_of(docs, signed, wanted, words).checkpoint()
+    sets = bucketed(_sets_of(docs, signed, wanted, words), "node")
     links = _linked(pairs, sets).unionByName(_family_links(families, sets)).checkpoint()
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     labels = connected_components(ends, links).withColumnRenamed("id", "node")

@@ -24,7 +24,6 @@ other columns are ignored.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.session import checkpoint_root
+from revlake.llm.tables import bucketed
 
 LENGTH, GRAM = 50, 20
 BATCH_BYTES = 2 << 20
@@ -209,17 +208,13 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame
         if ids:
             yield batch()
 
-    name = f"repeats_{uuid.uuid4().hex}"
-    (
+    batches = bucketed(
         docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), "text")
         .repartitionByRange(ranges, "doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInPandas(gather, "batch long, ids array<long>, ends array<long>, data binary")
-        .write.bucketBy(ranges, "batch")
-        .option("path", f"{checkpoint_root(spark).rstrip('/')}/revlake/{name}")
-        .saveAsTable(name)
+        .mapInPandas(gather, "batch long, ids array<long>, ends array<long>, data binary"),
+        "batch",
     )
-    batches = spark.table(name)
 
     def dealt(batch: int, keys: np.ndarray, by: np.ndarray, **more: np.ndarray) -> pd.DataFrame:
         """Keys of a batch by key range, sorted in each."""
