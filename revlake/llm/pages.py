@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 GROUP_BYTES = 8 << 20
+# Large hosts that are sent to every task at most.
+SHORT_LIST = 50_000
 RUN_TOKENS = 5
 DISTINCT_PAGES = 3
 
@@ -190,11 +192,16 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     sized = pages.select("page_id", "url", "html", host.alias("host"))
-    groups = sized.groupBy("host").agg(
-        F.greatest(F.lit(1), F.ceil(F.sum(F.octet_length("html")) / group_bytes)).alias("groups")
+    # Only hosts of more than one group need an entry; a short list of them spares a shuffle of the pages.
+    large = (
+        sized.groupBy("host")
+        .agg(F.ceil(F.sum(F.octet_length("html")) / group_bytes).alias("groups"))
+        .filter("groups > 1")
     )
+    listed = large.limit(SHORT_LIST + 1).count() <= SHORT_LIST
     return (
-        sized.join(groups, "host")
+        sized.join(F.broadcast(large) if listed else large, "host", "left")
+        .fillna(1, ["groups"])
         .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
         .withColumn("parsed", parse("html"))
         .select("page_id", "url", "host", "part", "parsed.main", "parsed.rest")
