@@ -269,24 +269,25 @@ def near_duplicate_components(docs: DataFrame, words: int = WORDS, light: int =
     distinct = (
         signed.filter("n_shingles > 0")
         .groupBy("node")
-        .agg(F.first("prefix").alias("prefix"))
+        .agg(F.first("n_shingles").cast("int").alias("n"), F.first("prefix").alias("prefix"))
     )
-    entries = distinct.select("node", F.explode("prefix").alias("token"))
+    entries = distinct.select("node", "n", F.explode("prefix").alias("token"))
     heads = entries.groupBy("token").agg(F.min("node").alias("head"), F.count("*").alias("size")).filter("size > 1")
     shared = entries.join(heads, "token").checkpoint()
 
-    few = shared.filter(F.col("size") <= light).select("token", "node")
-    needs = signed.select("node", F.col("n_shingles").alias("n"), "matches").distinct()
-    a, b = (needs.toDF(end, f"n_{end}", f"matches_{end}") for end in ("src", "dst"))
+    few = shared.filter(F.col("size") <= light)
+    src, dst = (few.select("token", F.col("node").alias(x), F.col("n").alias(f"n_{x}")) for x in ("src", "dst"))
+    needs = signed.select("node", "matches").distinct()
+    a, b = (needs.toDF(end, f"matches_{end}") for end in ("src", "dst"))
+    # Sets of too different sizes cannot be similar enough.
+    fits = (F.col("src") < F.col("dst")) & F.expr("5 * least(n_src, n_dst) >= 4 * greatest(n_src, n_dst)")
     pairs = (
-        few.withColumnRenamed("node", "src")
-        .join(few.withColumnRenamed("node", "dst"), "token")
-        .filter("src < dst")
+        src.join(dst.withColumnRenamed("token", "same"), (F.col("token") == F.col("same")) & fits)
         .groupBy("src", "dst")
         .count()
         .join(a, "src")
         .join(b, "dst")
-        .filter("5 * least(n_src, n_dst) >= 4 * greatest(n_src, n_dst) AND count >= least(matches_src, matches_dst)")
+        .filter("count >= least(matches_src, matches_dst)")
         .select("src", "dst")
         .checkpoint()
     )
