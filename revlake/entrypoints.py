@@ -124,7 +124,7 @@ def reviews_per_year(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def monthly_rollup(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Per business and month rollup of deduplicated reviews, no attributes."""
-    return models.monthly_rollup_model(_pipeline(spark, exports_dir).reviews_deduped())
+    return models.monthly_rollup_model(_pipeline(spark, exports_dir).latest_ratings())
 
 
 def business_monthly_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -379,7 +379,7 @@ def check_unique(spark: SparkSession, exports_dir: str) -> DataFrame:
     parts = [
         ("stg_business", "business_id", p.business()),
         ("stg_users", "user_id", p.users()),
-        ("int_reviews_deduped", "review_id", p.reviews_deduped()),
+        ("int_reviews_deduped", "review_id", p.latest_ratings()),
     ]
     out = None
     for model, column, df in parts:
@@ -407,13 +407,13 @@ def check_unique_combination(spark: SparkSession, exports_dir: str) -> DataFrame
 def orphan_reviews(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Deduplicated reviews whose business the business export lacks, per business id."""
     p = _pipeline(spark, exports_dir)
-    return analytics.orphan_reviews(p.reviews_deduped(), p.business())
+    return analytics.orphan_reviews(p.latest_ratings(), p.business())
 
 
 def orphan_user_reviews(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Deduplicated reviews whose author the user export lacks, per user id."""
     p = _pipeline(spark, exports_dir)
-    return analytics.orphan_user_reviews(p.reviews_deduped(), p.users())
+    return analytics.orphan_user_reviews(p.latest_ratings(), p.users())
 
 
 def duplicate_businesses(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -431,46 +431,46 @@ def duplicate_users(spark: SparkSession, exports_dir: str) -> DataFrame:
 def business_review_count_check(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Each staged business's stated review count against the reviews the lake holds."""
     p = _pipeline(spark, exports_dir)
-    return analytics.business_review_count_check(p.reviews_deduped(), p.business())
+    return analytics.business_review_count_check(p.latest_ratings(), p.business())
 
 
 def business_first_last_review(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Every staged business with its review count and first and latest review time."""
     p = _pipeline(spark, exports_dir)
-    return analytics.business_first_last_review(p.reviews_deduped(), p.business())
+    return analytics.business_first_last_review(p.latest_ratings(), p.business())
 
 
 def business_star_reconciliation(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Stated stars against the half-star-rounded mean of each business's reviews."""
     p = _pipeline(spark, exports_dir)
-    return analytics.business_star_reconciliation(p.reviews_deduped(), p.business())
+    return analytics.business_star_reconciliation(p.latest_ratings(), p.business())
 
 
 def city_monthly_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Reviews, businesses and mean rating per normalised city, state and month."""
     p = _pipeline(spark, exports_dir)
-    return analytics.city_monthly_ratings(p.reviews_deduped(), p.business())
+    return analytics.city_monthly_ratings(p.latest_ratings(), p.business())
 
 
 def category_monthly_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Reviews, businesses and mean rating per business category and month."""
     p = _pipeline(spark, exports_dir)
-    return analytics.category_monthly_ratings(p.reviews_deduped(), p.business())
+    return analytics.category_monthly_ratings(p.latest_ratings(), p.business())
 
 
 def business_rating_trend(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Month-over-month change of each business's mean rating."""
-    return analytics.business_rating_trend(_pipeline(spark, exports_dir).reviews_deduped())
+    return analytics.business_rating_trend(_pipeline(spark, exports_dir).latest_ratings())
 
 
 def top_businesses_per_month(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The ten most-reviewed businesses of every month."""
-    return analytics.top_businesses_per_month(_pipeline(spark, exports_dir).reviews_deduped())
+    return analytics.top_businesses_per_month(_pipeline(spark, exports_dir).latest_ratings())
 
 
 def rating_distribution(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Per business, reviews at each star level, other values, NULL stars and total."""
-    return analytics.rating_distribution(_pipeline(spark, exports_dir).reviews_deduped())
+    return analytics.rating_distribution(_pipeline(spark, exports_dir).latest_ratings())
 
 
 def review_version_history(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -486,12 +486,12 @@ def edited_reviews(spark: SparkSession, exports_dir: str) -> DataFrame:
 def user_activity_summary(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Per reviewing user: activity, mean rating and the review count the export states."""
     p = _pipeline(spark, exports_dir)
-    return people.user_activity_summary(p.reviews_deduped(), p.users())
+    return people.user_activity_summary(p.latest_ratings(), p.users())
 
 
 def review_weekday_hour_activity(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Reviews and mean rating per ISO weekday and hour of the day."""
-    return analytics.review_weekday_hour_activity(_pipeline(spark, exports_dir).reviews_deduped())
+    return analytics.review_weekday_hour_activity(_pipeline(spark, exports_dir).latest_ratings())
 
 
 def review_length_by_stars(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -501,12 +501,12 @@ def review_length_by_stars(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def rolling_three_month_ratings(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Trailing three-month reviews and mean rating per business month."""
-    return analytics.rolling_three_month_ratings(_pipeline(spark, exports_dir).reviews_deduped())
+    return analytics.rolling_three_month_ratings(_pipeline(spark, exports_dir).latest_ratings())
 
 
 def new_vs_returning_reviewers(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Per month: active, first-time and returning reviewers, and reviews."""
-    return analytics.new_vs_returning_reviewers(_pipeline(spark, exports_dir).reviews_deduped())
+    return analytics.new_vs_returning_reviewers(_pipeline(spark, exports_dir).latest_ratings())
 
 
 def reviews_mentioning_term(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -518,7 +518,7 @@ def reviews_mentioning_term(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def approx_distinct_reviewers(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Reviews and approximate distinct reviewers per business and year."""
-    return analytics.approx_distinct_reviewers(_pipeline(spark, exports_dir).reviews_deduped())
+    return analytics.approx_distinct_reviewers(_pipeline(spark, exports_dir).latest_ratings())
 
 
 def approx_text_length_quantiles(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -560,7 +560,7 @@ def elite_users_per_year(spark: SparkSession, exports_dir: str) -> DataFrame:
 def reviewer_cohorts(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Per sign-up year: users, reviewing users and their reviews."""
     p = _pipeline(spark, exports_dir)
-    return people.reviewer_cohorts(p.users(), p.reviews_deduped())
+    return people.reviewer_cohorts(p.users(), p.latest_ratings())
 
 
 def business_open_hours(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes(id)``; ``edges(src, dst)`` taken as undirected.  Min-label
@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         .checkpoint(eager=True)
     )
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (
             undirected.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -57,8 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+            return labels.select("id", F.col("label").alias("component"))
 
 
 def pagerank(
@@ -72,7 +71,7 @@ def pagerank(
 
     ``nodes(id)``, ``edges(src, dst)`` directed, each pair once.  Iterates
     ``r(v) = (1-d)/N + d * (sum of r(u)/outdeg(u) over edges u->v + dangling/N)``
-    until the L1 change drops below ``tol``.  Returns ``(id, rank)``; ranks sum to 1.
+    until the L1 change drops below ``tol``; raises when ``max_rounds`` do not suffice.  Returns ``(id, rank)``; ranks sum to 1.
     """
     ids = nodes.select("id").distinct().checkpoint(eager=True)
     n = ids.count()
@@ -112,5 +111,5 @@ def pagerank(
         delta = new_state.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d")).first()["d"]
         state = new_state.drop("old")
         if delta is None or delta < tol:
-            break
-    return state.select("id", "rank")
+            return state.select("id", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")

@@ -481,27 +481,10 @@ class LandingIngest:
         report.rows_appended = int(totals["rows"] or 0)
         return report
 
-    def arrival_runs(self) -> set[int]:
-        """Runs before which at least one file arrived (one value per run, a small set)."""
-        return {int(r["run_id"]) for r in self.landing_files.select("run_id").distinct().collect()}
-
-    def run_all(
-        self,
-        runs: int,
-        first_clock: dt.datetime,
-        step: dt.timedelta,
-        skip_idle: bool = True,
-    ) -> list[RunReport]:
+    def run_all(self, runs: int, first_clock: dt.datetime, step: dt.timedelta) -> list[RunReport]:
         """Runs ``1..runs``; run ``r`` uses ``first_clock + r * step`` as its clock.
 
-        With ``skip_idle`` a run before which no file arrived is not executed:
-        it cannot change the lake, ledger or archive, because files already in
-        the folder keep their content, so a rejected file stays rejected and a
-        skipped one stays skipped until a newer delivery replaces it.
+        Every run is executed: a rejected file stays in the folder and is reported
+        by each run that finds it.
         """
-        arrivals = self.arrival_runs() if skip_idle else set(range(1, runs + 1))
-        reports = []
-        for r in range(1, runs + 1):
-            if r in arrivals or not getattr(self, "_recovered", False):
-                reports.append(self.run(r, first_clock + r * step))
-        return reports
+        return [self.run(r, first_clock + r * step) for r in range(1, runs + 1)]

@@ -228,9 +228,7 @@ def incremental_run_job(
     instead of deduplicating the whole lake every time.  An invocation stops
     at its first failing stage; later invocations still run.
 
-    With ``skip_unchanged`` the ingest step of an invocation before which no
-    file arrived is not executed (it cannot change any table, see
-    :meth:`LandingIngest.run_all`), and an invocation whose ingest appended nothing and
+    The ingest runs every time.  With ``skip_unchanged`` an invocation whose ingest appended nothing and
     whose reprocess cutoff equals the previous refresh's reuses the previous
     table and report: the refresh is idempotent and the checks are a function
     of unchanged inputs, so recomputing them would give the same rows.  The
@@ -249,7 +247,6 @@ def incremental_run_job(
         initial_ledger=pipeline.exports.processed_files(),
     )
     result = IncrementalRun()
-    arrivals = ingest_job.arrival_runs() if skip_unchanged else set(range(1, runs + 1))
     last_cutoff: dt.datetime | None = None
     last_report: DataFrame | None = None
     last_failed: list[str] = []
@@ -258,10 +255,7 @@ def incremental_run_job(
         result.invocations.append(inv)
         stage = "ingest"
         try:
-            if r in arrivals or r == 1:
-                inv.ingest = ingest_job.run(r, inv.clock)
-            else:
-                inv.ingest = RunReport(r)
+            inv.ingest = ingest_job.run(r, inv.clock)
             stage = "refresh"
             cutoff = cutoff_value(inv.clock, months)
             changed = inv.ingest.rows_appended > 0 or inv.ingest.files_ingested > 0

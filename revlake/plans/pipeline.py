@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlake.operators.dedupe import dedupe_latest
 from revlake.plans import ingest, models
 from revlake.plans.staging import convert_review_lines, object_lines, typed_business, typed_users
 from revlake.schemas import LAKE_COLUMNS
@@ -84,12 +85,19 @@ class ReviewPipeline:
     def reviews_deduped(self, runs: int | None = None) -> DataFrame:
         return models.reviews_deduped(self.stg_reviews(runs))
 
+    def latest_ratings(self, runs: int | None = None) -> DataFrame:
+        """Latest version of every review id without ``text``, which is then neither read nor shuffled.
+
+        Versions that tie on all other columns differ in nothing but the text.
+        """
+        return dedupe_latest(self.stg_reviews(runs).drop("text"))
+
     # -- dimensions ------------------------------------------------------------
     def business_objects(self) -> DataFrame:
-        return object_lines(self.exports.business_lines(), "fail")
+        return object_lines(self.exports.business_lines(), "drop")
 
     def user_objects(self) -> DataFrame:
-        return object_lines(self.exports.user_lines(), "fail")
+        return object_lines(self.exports.user_lines(), "drop")
 
     def business(self) -> DataFrame:
         """Typed business rows as staging returns them (no write)."""

@@ -19,6 +19,8 @@ def write_lake(rows: DataFrame, path: str, mode: str = "append") -> None:
         rows.select(*LAKE_COLUMNS)
         .hint("rebalance", "review_year")
         .write.mode(mode)
+        # An overwrite replaces the lake, also years that the new rows do not have.
+        .option("partitionOverwriteMode", "static")
         .option("compression", "zstd")
         .partitionBy("review_year")
         .parquet(path)

@@ -92,7 +92,7 @@ def test_runner_matches_plan_and_reruns_are_noops(spark, landing):
     listing, lines, manifest = landing
     ws = Workspace.create(spark, "t_ingest")
     job = LandingIngest(spark, listing, lines, ws.path("ingest"), ws.lake, initial_ledger=manifest)
-    reports = job.run_all(6, ReviewPipeline(spark, "unused").first_clock, ReviewPipeline(spark, "unused").step, skip_idle=False)
+    reports = job.run_all(6, ReviewPipeline(spark, "unused").first_clock, ReviewPipeline(spark, "unused").step)
     assert [r.files_rejected for r in reports] == [0, 1, 1, 0, 0, 0]
     assert _ledger_rows(job.ledger()) == EXPECTED_LEDGER
     lake = sorted(r["review_id"] for r in read_lake(spark, ws.lake).collect())

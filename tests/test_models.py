@@ -33,29 +33,33 @@ def review(rid, uid, bid, stars, useful, funny, cool, text, when):
     return (rid, uid, bid, stars, useful, funny, cool, text, when, when.year if when else None)
 
 
-# Three reviews, one id repeated with a later edit (names and texts made up for the test).
+# Reviews, businesses and users made up for the test; "n-7" has three versions in two months.
 FIXTURE = [
-    review("r1", "u1", "b1", 5.0, 1, 0, 0, "great", ts(2020, 2, 1, 10)),
-    review("r1", "u1", "b1", 4.0, 0, 0, 0, "edit", ts(2020, 2, 5, 10)),
-    review("r2", "u2", "b2", 3.0, 0, 1, 0, "ok", ts(2020, 3, 1, 12)),
+    review("n-7", "ida", "quay", 2.0, 4, 1, 3, "cold soup", ts(2016, 11, 29, 23, 50)),
+    review("n-7", "ida", "quay", 3.5, 6, 0, 2, "warmer soup", ts(2016, 12, 2, 8, 15)),
+    review("n-7", "ida", "quay", 1.0, 9, 9, 9, "first words", ts(2016, 11, 3, 7)),
+    review("k-2", "tom", "quay", 4.0, 0, 2, 5, "fair price", ts(2016, 12, 30, 19)),
+    review("k-4", "ida", "loft", 5.0, 7, 0, 1, "bright room", ts(2017, 6, 14, 12, 30)),
 ]
 FIXTURE_BUSINESS = [
-    ("b1", "Cafe A", "1 Main St", "Montreal", "QC", "H1H1H1", 45.5, -73.6, "Cafe,Food", 4.2, 10, 1),
-    ("b2", "Diner B", "2 Main St", "Ottawa", "ON", "K1K1K1", 45.4, -75.7, "Diner,Food", 3.8, 8, 1),
+    ("quay", "Harbour Kitchen", "9 Pier Road", "Leith", "SC", "EH6", 55.98, -3.17, "Soup,Fish", 3.5, 2, 0),
+    ("loft", "Attic Rooms", "31 Hill Lane", "Porto", "PT", "4000", 41.15, -8.61, "Hotels", 5.0, 1, 1),
 ]
+FIXTURE_USERS = [("ida", "Ida Q", "2015-04-09", 2, 4.25, 6), ("tom", "Tom W", "2016-01-20", 1, 4.0, 0)]
 
 
-def test_golden_fixture(spark):
+def test_monthly_table_of_known_rows(spark):
     stg = spark.createDataFrame(FIXTURE, SCHEMA)
     business = spark.createDataFrame(FIXTURE_BUSINESS, BUSINESS)
-    mart = models.business_monthly_ratings(stg, business).orderBy("business_id").collect()
+    mart = models.business_monthly_ratings(stg, business).orderBy("review_month").collect()
+    # December holds the last version of n-7 and k-2: (3.5 + 4) / 2 stars, 6 + 0, 0 + 2 and 2 + 5 votes.
     assert [tuple(r) for r in mart] == [
-        ("b1", "Cafe A", "Montreal", "QC", 1, "Cafe,Food", ts(2020, 2, 1), 1, 4.0, 0, 0, 0),
-        ("b2", "Diner B", "Ottawa", "ON", 1, "Diner,Food", ts(2020, 3, 1), 1, 3.0, 0, 1, 0),
+        ("quay", "Harbour Kitchen", "Leith", "SC", 0, "Soup,Fish", ts(2016, 12, 1), 2, 3.75, 6, 2, 7),
+        ("loft", "Attic Rooms", "Porto", "PT", 1, "Hotels", ts(2017, 6, 1), 1, 5.0, 7, 0, 1),
     ]
-    assert [tuple(r) for r in models.reviews_per_year(stg).collect()] == [(2020, 3)]
+    assert [tuple(r) for r in models.reviews_per_year(stg).collect()] == [(2016, 4), (2017, 1)]
     kept = {r["text"] for r in models.reviews_deduped(stg).collect()}
-    assert kept == {"edit", "ok"}
+    assert kept == {"warmer soup", "fair price", "bright room"}
 
 
 def test_dedupe_rules(spark):
@@ -99,7 +103,7 @@ def test_rollup_null_rules(spark):
 
 
 def test_mean_rounds_like_sql_engines(spark):
-    rows = [review(f"r{i}", "u", "b1", 5.0 if i < 3 else 4.0, 0, 0, 0, "t", ts(2020, 1, 2)) for i in range(80)]
+    rows = [review(f"r{i}", "u", "loft", 5.0 if i < 3 else 4.0, 0, 0, 0, "t", ts(2020, 1, 2)) for i in range(80)]
     # 80 ratings summing to 323: three 5s and seventy-seven 4s is 323.
     business = spark.createDataFrame(FIXTURE_BUSINESS, BUSINESS)
     mart = models.business_monthly_ratings(spark.createDataFrame(rows, SCHEMA), business).first()
@@ -108,16 +112,16 @@ def test_mean_rounds_like_sql_engines(spark):
 
 def test_enrichment_join(spark):
     rows = [
-        review("a", "u", "b1", 4.0, 0, 0, 0, "x", ts(2020, 1, 3)),
+        review("a", "u", "loft", 4.0, 0, 0, 0, "x", ts(2020, 1, 3)),
         review("b", "u", "zz", 4.0, 0, 0, 0, "x", ts(2020, 1, 3)),
         review("c", "u", None, 4.0, 0, 0, 0, "x", ts(2020, 1, 3)),
     ]
-    closed = list(FIXTURE_BUSINESS[0])
+    closed = list(FIXTURE_BUSINESS[1])
     closed[-1] = 0
-    business = spark.createDataFrame([tuple(closed), FIXTURE_BUSINESS[0]], BUSINESS)
+    business = spark.createDataFrame([tuple(closed), FIXTURE_BUSINESS[1]], BUSINESS)
     out = enrich_with_business(monthly_rollup(spark.createDataFrame(rows, SCHEMA)), business).collect()
     assert sorted(r["is_open"] for r in out) == [0, 1]  # listed twice: two rows; closed stays
-    assert {r["business_id"] for r in out} == {"b1"}  # unknown and NULL ids drop out
+    assert {r["business_id"] for r in out} == {"loft"}  # unknown and NULL ids drop out
 
 
 def test_checks_on_planted_faults(spark):
@@ -128,10 +132,10 @@ def test_checks_on_planted_faults(spark):
 
 
 def test_quality_report_fails_on_faults(spark):
-    stg = spark.createDataFrame(FIXTURE + [review("r9", None, "b1", 1.0, 0, 0, 0, "z", ts(2020, 2, 2))], SCHEMA)
+    stg = spark.createDataFrame(FIXTURE + [review("k-9", None, "quay", 1.0, 0, 0, 0, "no name", ts(2016, 12, 8))], SCHEMA)
     business = spark.createDataFrame(FIXTURE_BUSINESS + [FIXTURE_BUSINESS[0]], BUSINESS)
     users = spark.createDataFrame(
-        [("u1", "A", "2019-01-01", 5, 4.0, 0), ("u2", "B", "2018-06-10", 3, 3.7, 1)],
+        FIXTURE_USERS,
         "user_id string, name string, member_since string, review_count bigint, average_stars double, fans bigint",
     )
     mart = models.business_monthly_ratings(stg, business)
@@ -155,7 +159,7 @@ def test_clean_fixture_passes_all_checks(spark):
     stg = spark.createDataFrame(FIXTURE, SCHEMA)
     business = spark.createDataFrame(FIXTURE_BUSINESS, BUSINESS)
     users = spark.createDataFrame(
-        [("u1", "A", "2019-01-01", 5, 4.0, 0), ("u2", "B", "2018-06-10", 3, 3.7, 1)],
+        FIXTURE_USERS,
         "user_id string, name string, member_since string, review_count bigint, average_stars double, fans bigint",
     )
     mart = models.business_monthly_ratings(stg, business)

@@ -16,8 +16,10 @@ from revlake.operators.merge import (
     write_monthly_table,
 )
 from revlake.plans.staging import stage_business, stage_reviews
-from revlake.schemas import MONTHLY_COLUMNS
+from revlake.plans.quality import write_report
+from revlake.schemas import LAKE_SCHEMA, MONTHLY_COLUMNS
 from revlake.session import Workspace
+from revlake.sources.lake import read_lake, write_lake
 
 MONTHLY = (
     "business_id string, name string, city string, state string, is_open int, categories string, "
@@ -62,6 +64,31 @@ def test_delete_insert_rewrites_only_touched_partitions(spark):
     assert sorted(os.listdir(feb_dir)) == before
 
 
+def test_an_emptied_month_leaves_the_others_alone(spark):
+    ws = Workspace.create(spark, "t_emptied")
+    rows = [row("b1", FEB, 1), row("b1", MAR, 2), row("b1", None, 3)]
+    write_monthly_table(spark.createDataFrame(rows, MONTHLY), ws.monthly)
+    null_dir = os.path.join(ws.monthly.replace("file:", ""), "month=__HIVE_DEFAULT_PARTITION__")
+    before = sorted(os.listdir(null_dir))
+    keys = spark.createDataFrame([("b1", FEB)], "business_id string, review_month timestamp_ntz")
+    delete_insert(spark, ws.monthly, spark.createDataFrame([], MONTHLY), delete_keys=keys)
+    assert snapshot(read_monthly_table(spark, ws.monthly)) == snapshot(spark.createDataFrame(rows[1:], MONTHLY))
+    rebuild_months(spark, ws.monthly, spark.createDataFrame([], MONTHLY), "2020-03-01 00:00:00")
+    assert snapshot(read_monthly_table(spark, ws.monthly)) == snapshot(spark.createDataFrame(rows[2:], MONTHLY))
+    assert sorted(os.listdir(null_dir)) == before
+
+
+def test_overwriting_the_lake_removes_old_years_and_reports_are_replaced(spark):
+    ws = Workspace.create(spark, "t_overwrite")
+    lake = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in LAKE_SCHEMA])
+    write_lake(lake.withColumn("review_year", F.lit(2019)), ws.lake, "overwrite")
+    write_lake(lake.withColumn("review_year", F.lit(2020)), ws.lake, "overwrite")
+    assert [r["review_year"] for r in read_lake(spark, ws.lake).collect()] == [2020]
+    report = spark.createDataFrame([("m", "c", "k", 0, True)], "model string, check string, columns string, failures long, passed boolean")
+    write_report(report, ws.reports, "one")
+    assert write_report(report, ws.reports, "one").count() == 1
+
+
 def test_delete_insert_refuses_unpartitioned_target(spark):
     ws = Workspace.create(spark, "t_unpartitioned")
     spark.createDataFrame([row("b1", FEB, 1)], MONTHLY).write.parquet(ws.monthly)
