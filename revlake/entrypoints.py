@@ -193,12 +193,16 @@ def rebuild_months(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, exports_dir: str) -> DataFrame:
-    """The fifteen checks over the lake after ingest, the dimensions and the full table."""
+    """The fifteen checks over the lake after ingest, the dimensions and the full table.
+
+    Returns the stored report; the job itself raises on a failed check.
+    """
     p = _pipeline(spark, exports_dir)
     ws = Workspace.create(spark, "quality_report")
-    jobs.stage_all(p, ws, ingest_runs=None)
-    jobs.build_monthly(spark, ws)
-    return jobs.run_checks(spark, ws, "quality_report")
+    try:
+        return jobs.quality_job(p, ws)
+    except QualityGateError as exc:
+        return exc.report
 
 
 def full_build_job(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -107,8 +107,8 @@ def json_string(obj: Column | str, name: str) -> Column:
     return F.variant_get(_col(obj), path, "string")
 
 
-def json_type(value: Column | str) -> Column:
-    """JSON type name of a VARIANT value.
+def json_type(value: Column | str, text: Column | str) -> Column:
+    """JSON type name of a VARIANT value that the line spells as ``text``.
 
     One of 'string', 'integer' (a number without fraction or exponent),
     'float' (any other number), 'boolean', 'object', 'array' or 'null';
@@ -119,9 +119,7 @@ def json_type(value: Column | str) -> Column:
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", "string")
-        .when(t.isin(*_INTEGER_TYPES), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "float")
+        .when(_is_number(value), F.when(_col(text).rlike("[.eE]"), "float").otherwise("integer"))
         .when(t == "BOOLEAN", "boolean")
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")

@@ -299,25 +299,31 @@ def review_version_history(stg: DataFrame) -> DataFrame:
 
 
 def review_id_conflicts(stg: DataFrame) -> DataFrame:
-    """Review ids whose versions disagree on business or author (NULL against a value counts)."""
-    per_id = (
-        stg.where(F.col("review_id").isNotNull())
+    """Review ids whose versions disagree on business or author (NULL against a value counts).
+
+    Smallest and largest values find the conflicts in one pass; distinct values are
+    counted only for the few ids that have one.
+    """
+    ids = stg.where(F.col("review_id").isNotNull()).select("review_id", "business_id", "user_id")
+
+    def disagrees(column: str):
+        mixed = (F.count(column) > 0) & (F.count(column) < F.count(F.lit(1)))
+        return F.coalesce(F.min(column) != F.max(column), F.lit(False)) | mixed
+
+    conflicting = (
+        ids.groupBy("review_id")
+        .agg((disagrees("business_id") | disagrees("user_id")).alias("conflict"))
+        .where("conflict")
+    )
+    return (
+        ids.join(conflicting, "review_id", "left_semi")
         .groupBy("review_id")
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.count_distinct("business_id").alias("business_ids"),
             F.count_distinct("user_id").alias("user_ids"),
-            F.count_if(F.col("business_id").isNull()).alias("null_business"),
-            F.count_if(F.col("user_id").isNull()).alias("null_user"),
         )
     )
-    conflict = (
-        (F.col("business_ids") > 1)
-        | (F.col("user_ids") > 1)
-        | ((F.col("null_business") > 0) & (F.col("business_ids") > 0))
-        | ((F.col("null_user") > 0) & (F.col("user_ids") > 0))
-    )
-    return per_id.where(conflict).select("review_id", "versions", "business_ids", "user_ids")
 
 
 def edited_reviews(stg: DataFrame) -> DataFrame:
@@ -347,14 +353,17 @@ def edited_reviews(stg: DataFrame) -> DataFrame:
 # -- approximate and sampled ---------------------------------------------------------------
 
 
-def approx_distinct_reviewers(deduped: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Reviews (exact) and distinct reviewers (HyperLogLog++) per business and year."""
+def approx_distinct_reviewers(deduped: DataFrame, lg_buckets: int = 12) -> DataFrame:
+    """Reviews (exact) and distinct reviewers (HyperLogLog sketch) per business and year.
+
+    A sketch starts small and grows with its group, up to ``2 ** lg_buckets`` buckets.
+    """
     return (
         deduped.where(F.col("business_id").isNotNull() & F.col("review_year").isNotNull())
         .groupBy("business_id", "review_year")
         .agg(
             F.count(F.lit(1)).alias("reviews"),
-            F.approx_count_distinct("user_id", rsd).alias("approx_users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_buckets)).alias("approx_users"),
         )
     )
 

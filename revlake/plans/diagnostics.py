@@ -144,14 +144,16 @@ def bad_review_dates(review_lines: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(review_lines: DataFrame) -> DataFrame:
-    """Per delivered file, top-level field and JSON value type: the lines carrying it."""
-    fields = well_formed(review_lines).select(
-        "file_name",
-        "run_id",
-        F.explode(F.variant_get("obj", "$", "map<string,variant>")).alias("field", "value"),
-    )
+    """Per delivered file, top-level field and JSON value type: the lines carrying it.
+
+    A parsed ``4.0`` no longer shows its fraction, so numbers are told apart by their text.
+    """
+    values = F.variant_get("obj", "$", "map<string,variant>")
+    texts = F.from_json("line", "map<string,string>")
+    types = F.map_zip_with(values, texts, lambda _, value, text: json_type(value, text))
     return (
-        fields.select("file_name", "run_id", "field", json_type("value").alias("json_type"))
+        well_formed(review_lines)
+        .select("file_name", "run_id", F.explode(types).alias("field", "json_type"))
         .groupBy("file_name", "run_id", "field", "json_type")
         .agg(F.count(F.lit(1)).alias("lines"))
     )

@@ -308,7 +308,7 @@ class LandingIngest:
         return self._read(self.index_path, ARCHIVE_INDEX_SCHEMA)
 
     def rejections(self) -> DataFrame:
-        return self._read(self.rejections_path, REJECTION_SCHEMA)
+        return self._read(self.rejections_path, REJECTION_SCHEMA).dropDuplicates(["run_id", "file_name"])
 
     def archived_lines(self) -> DataFrame:
         return self.spark.read.parquet(self.content_path)

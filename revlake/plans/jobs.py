@@ -26,7 +26,6 @@ from revlake.plans.pipeline import REPROCESS_MONTHS, ReviewPipeline
 from revlake.plans.quality import (
     QualityGateError,
     enforce,
-    failed_checks,
     quality_report,
     write_report,
 )
@@ -179,6 +178,13 @@ def refresh_latest(spark: SparkSession, ws: Workspace) -> DataFrame:
 # -- end-to-end jobs ------------------------------------------------------------
 
 
+def quality_job(pipeline: ReviewPipeline, ws: Workspace) -> DataFrame:
+    """Stage and ingest everything, publish the monthly table, store the checks' report, then raise if one failed."""
+    stage_all(pipeline, ws, ingest_runs=None)
+    build_monthly(pipeline.spark, ws)
+    return enforce(run_checks(pipeline.spark, ws, "quality_report"))
+
+
 def full_build_job(pipeline: ReviewPipeline, ws: Workspace) -> DataFrame:
     """Stage the three exports, build the monthly table in full, run the checks.
 
@@ -217,7 +223,6 @@ def incremental_run_job(
     ws: Workspace,
     runs: int | None = None,
     months: int = REPROCESS_MONTHS,
-    skip_unchanged: bool = True,
 ) -> IncrementalRun:
     """Scheduled invocations 1..runs: ingest new files, refresh the table, run the checks.
 
@@ -228,11 +233,7 @@ def incremental_run_job(
     instead of deduplicating the whole lake every time.  An invocation stops
     at its first failing stage; later invocations still run.
 
-    The ingest runs every time.  With ``skip_unchanged`` an invocation whose ingest appended nothing and
-    whose reprocess cutoff equals the previous refresh's reuses the previous
-    table and report: the refresh is idempotent and the checks are a function
-    of unchanged inputs, so recomputing them would give the same rows.  The
-    report is still written for every invocation.
+    Every invocation runs all three stages, also when nothing new arrived.
     """
     spark = pipeline.spark
     runs = pipeline.runs if runs is None else runs
@@ -247,9 +248,6 @@ def incremental_run_job(
         initial_ledger=pipeline.exports.processed_files(),
     )
     result = IncrementalRun()
-    last_cutoff: dt.datetime | None = None
-    last_report: DataFrame | None = None
-    last_failed: list[str] = []
     for r in range(1, runs + 1):
         inv = Invocation(r, pipeline.clock(r))
         result.invocations.append(inv)
@@ -257,36 +255,15 @@ def incremental_run_job(
         try:
             inv.ingest = ingest_job.run(r, inv.clock)
             stage = "refresh"
-            cutoff = cutoff_value(inv.clock, months)
-            changed = inv.ingest.rows_appended > 0 or inv.ingest.files_ingested > 0
-            reuse = (
-                skip_unchanged
-                and not changed
-                and last_cutoff == cutoff
-                and last_report is not None
-                and table_exists(spark, ws.monthly)
-            )
-            if changed:
-                latest = refresh_latest(spark, ws)
-            if not reuse:
-                refresh_monthly(spark, ws, inv.clock, months)
-                inv.refreshed = True
-                last_cutoff = cutoff
+            latest = refresh_latest(spark, ws)
+            refresh_monthly(spark, ws, inv.clock, months)
+            inv.refreshed = True
             stage = "checks"
-            label = f"run_{r:04d}"
-            if reuse:
-                write_report(last_report, ws.reports, label, read_back=False)
-            else:
-                last_report = check_workspace(spark, ws, latest).checkpoint(eager=True)
-                write_report(last_report, ws.reports, label, read_back=False)
-                last_failed = failed_checks(last_report)
-            if last_failed:
-                raise QualityGateError(last_report, last_failed)
+            enforce(run_checks(spark, ws, f"run_{r:04d}", latest))
         except QualityGateError as exc:
             inv.failed_stage, inv.error = stage, str(exc)
             log.info("invocation %s failed its checks: %s", r, exc)
         except Exception as exc:  # an invocation stops at its first failing stage
             inv.failed_stage, inv.error = stage, repr(exc)
             log.warning("invocation %s failed at %s: %r", r, stage, exc)
-            last_report = None
     return result

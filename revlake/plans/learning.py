@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 HOLDOUT_BUCKETS = 5  # one bucket of five is held out
 
 
-def _labelled(deduped: DataFrame) -> DataFrame:
-    return deduped.where(
-        F.col("text").isNotNull() & F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0)
-    ).select(
+def _with_split(deduped: DataFrame) -> DataFrame:
+    """Reviews that have text; only those of one to five whole stars can teach or test."""
+    labelled = F.coalesce(F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0), F.lit(False))
+    return deduped.where(F.col("text").isNotNull()).select(
         "review_id",
         "text",
         "stars",
         (F.col("stars") - 1.0).alias("label"),
-        F.when(
+        F.when(~labelled, F.lit("unlabelled"))
+        .when(
             F.pmod(F.xxhash64("review_id"), F.lit(HOLDOUT_BUCKETS)) == 0, F.lit("test")
-        ).otherwise(F.lit("train")).alias("split"),
+        )
+        .otherwise(F.lit("train")).alias("split"),
     )
 
 
@@ -46,14 +48,14 @@ def star_model(num_features: int = 1 << 18, max_iter: int = 60, reg: float = 0.0
 
 
 def fit_star_model(deduped: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training split; return the model and the labelled rows (both splits)."""
-    rows = _labelled(deduped).checkpoint(eager=True)
+    """Fit on the training split; return the model and all reviews with text."""
+    rows = _with_split(deduped).checkpoint(eager=True)
     model = star_model().fit(rows.where(F.col("split") == "train"))
     return model, rows
 
 
 def predict_stars(deduped: DataFrame) -> DataFrame:
-    """Predicted star rating for every labelled deduplicated review, with its split."""
+    """Predicted star rating for every deduplicated review that has text, with its split."""
     model, rows = fit_star_model(deduped)
     scored = model.transform(rows)
     return scored.select(

@@ -145,7 +145,7 @@ def duplicate_rows_report(df: DataFrame, key: str, columns: list[str]) -> DataFr
     for c in columns:
         aggs.append(
             (
-                (F.count_distinct(F.col(c)) > 1)
+                (F.min(c) != F.max(c))
                 | ((F.count_if(F.col(c).isNull()) > 0) & (F.count(F.col(c)) > 0))
             ).alias(f"_diff_{c}")
         )

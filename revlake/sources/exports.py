@@ -25,11 +25,17 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ExportTables:
-    """The raw export tables found in one folder."""
+    """The raw export tables found in one folder.
+
+    Lets the session accept JSON objects that repeat a key; the last value counts.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
 

@@ -1,33 +1,22 @@
-"""Filesystem checks for table folders, through pyarrow's filesystem layer.
-
-pyarrow resolves local paths, ``file:`` URIs and remote object stores alike,
-so the check works wherever the tables live without going through Spark.
-"""
+"""Checks of table folders on any filesystem that Spark can read."""
 
 from __future__ import annotations
 
-from pyarrow import fs as pafs
-
-
-def _resolve(path: str):
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), path[len("file:"):]
-    return pafs.LocalFileSystem(), path
+from pyspark.sql import SparkSession
 
 
 def table_exists(path: str) -> bool:
-    """True when ``path`` is a folder holding at least one Parquet data file."""
-    filesystem, local = _resolve(path)
-    info = filesystem.get_file_info(local)
-    if info.type == pafs.FileType.NotFound:
+    """True when ``path`` is a file, or a folder with an entry that is not hidden.
+
+    The listing stops at the first such entry and never goes into subfolders.
+    """
+    context = SparkSession.active().sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(context._jsc.hadoopConfiguration())
+    if not files.exists(target):
         return False
-    if info.type == pafs.FileType.File:
-        return True
-    selector = pafs.FileSelector(local, recursive=True)
-    for entry in filesystem.get_file_info(selector):
-        name = entry.base_name
-        if entry.type == pafs.FileType.File and not name.startswith(("_", ".")):
+    entries = files.listStatusIterator(target)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
             return True
     return False
