@@ -157,6 +157,22 @@ def sql_views(spark: SparkSession, exports_dir: str) -> DataFrame:
 # -- table maintenance ----------------------------------------------------------------
 
 
+def latest_versions_table(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Keep the latest-version table over the bulk load and sixty runs; compare it after each."""
+    p = _pipeline(spark, exports_dir)
+    ws = Workspace.create(spark, "latest_versions_table")
+    return jobs.latest_versions_audit(p, ws)
+
+
+def repair_monthly_table(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Run the sixty scheduled invocations, then bring the monthly table back in line with the lake."""
+    p = _pipeline(spark, exports_dir)
+    ws = Workspace.create(spark, "repair_monthly_table")
+    jobs.incremental_run_job(p, ws)
+    jobs.repair_monthly(spark, ws)
+    return read_monthly_table(spark, ws.monthly)
+
+
 def _bulk_table(spark: SparkSession, exports_dir: str, name: str):
     """Workspace whose monthly table is built from the bulk export alone."""
     p = _pipeline(spark, exports_dir)
@@ -530,6 +546,11 @@ def approx_text_length_quantiles(spark: SparkSession, exports_dir: str) -> DataF
     return analytics.approx_text_length_quantiles(_pipeline(spark, exports_dir).reviews_deduped())
 
 
+def businesses_reviewed_together(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """For every business, the ten others that share most of its reviewers."""
+    return analytics.businesses_reviewed_together(_pipeline(spark, exports_dir).latest_ratings())
+
+
 def sample_reviews_by_year(spark: SparkSession, exports_dir: str) -> DataFrame:
     """A reproducible one-percent sample of deduplicated reviews (every year, NULL year too)."""
     deduped = _pipeline(spark, exports_dir).reviews_deduped()
@@ -641,8 +662,9 @@ def compact_lake_partitions(spark: SparkSession, exports_dir: str) -> DataFrame:
     from revlake.operators.compaction import compact_partitions
 
     p, ws, _ = _run_ingest(spark, exports_dir, "compact_lake_partitions")
-    compact_partitions(spark, read_lake(spark, ws.lake), ws.lake, "review_year")
-    return read_lake(spark, ws.lake)
+    compacted = ws.path("lake", "reviews_compacted")
+    compact_partitions(spark, read_lake(spark, ws.lake), compacted, "review_year")
+    return read_lake(spark, compacted)
 
 
 def predict_review_stars(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -452,3 +452,50 @@ def table_drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
         F.col("incremental_cnt").cast("bigint").alias("incremental_cnt"),
         F.col("full_cnt").cast("bigint").alias("full_cnt"),
     ).where(F.col("status").isNotNull())
+
+
+def businesses_reviewed_together(reviews: DataFrame, most: int = 10) -> DataFrame:
+    """Per business, the ``most`` others whose reviewers overlap most with its own.
+
+    The similarity is the share of common reviewers among the reviewers of either.
+    Pairs are counted once, in one direction, and mirrored after aggregation.
+    """
+    pairs = reviews.select("user_id", "business_id").dropna().distinct()
+    reviewers = pairs.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    other = pairs.withColumnRenamed("business_id", "other_business_id")
+    shared = (
+        pairs.join(other, "user_id")
+        .where(F.col("business_id") < F.col("other_business_id"))
+        .groupBy("business_id", "other_business_id")
+        .agg(F.count(F.lit(1)).alias("shared_reviewers"))
+        .join(reviewers, "business_id")
+        .join(
+            reviewers.select(
+                F.col("business_id").alias("other_business_id"), F.col("reviewers").alias("other_reviewers")
+            ),
+            "other_business_id",
+        )
+        .withColumn(
+            "similarity",
+            F.col("shared_reviewers")
+            / (F.col("reviewers") + F.col("other_reviewers") - F.col("shared_reviewers")),
+        )
+    )
+    sides = F.array(
+        F.struct(F.col("business_id").alias("a"), F.col("other_business_id").alias("b")),
+        F.struct(F.col("other_business_id").alias("a"), F.col("business_id").alias("b")),
+    )
+    related = shared.select(F.explode(sides).alias("pair"), "shared_reviewers", "similarity").select(
+        F.col("pair.a").alias("business_id"),
+        F.col("pair.b").alias("other_business_id"),
+        "shared_reviewers",
+        "similarity",
+    )
+    order = Window.partitionBy("business_id").orderBy(
+        F.desc("similarity"), F.desc("shared_reviewers"), "other_business_id"
+    )
+    return (
+        related.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= most)
+        .select("business_id", "rank", "other_business_id", "shared_reviewers", "similarity")
+    )

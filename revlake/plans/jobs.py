@@ -11,12 +11,14 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlake.functions.time import cutoff_value
 from revlake.operators.merge import (
     delete_insert,
     read_monthly_table,
     rebuild_months,
+    replace_wrong_months,
     table_exists,
     write_monthly_table,
 )
@@ -29,7 +31,7 @@ from revlake.plans.quality import (
     quality_report,
     write_report,
 )
-from revlake.schemas import STG_BUSINESS_COLUMNS, STG_USER_COLUMNS
+from revlake.schemas import STG_BUSINESS_COLUMNS, STG_REVIEW_COLUMNS, STG_USER_COLUMNS
 from revlake.session import Workspace
 from revlake.sources.lake import read_lake, write_lake
 from revlake.sources.paths import table_exists as path_has_table
@@ -137,6 +139,16 @@ def rebuild_from(spark: SparkSession, ws: Workspace, from_month: dt.datetime) ->
     return read_monthly_table(spark, ws.monthly)
 
 
+def repair_monthly(spark: SparkSession, ws: Workspace) -> list[str | None]:
+    """Bring the monthly table in line with the lake; return the months that were wrong.
+
+    Only the partitions of those months are written, so a second repair writes nothing.
+    """
+    stg = models.stg_reviews(read_lake(spark, ws.lake))
+    right = models.business_monthly_ratings(stg, staged_business(spark, ws)).checkpoint(eager=True)
+    return replace_wrong_months(spark, ws.monthly, right)
+
+
 # -- checks ---------------------------------------------------------------------
 
 
@@ -175,6 +187,54 @@ def refresh_latest(spark: SparkSession, ws: Workspace) -> DataFrame:
     return read_latest(spark, ws.path("state", "latest"))
 
 
+def latest_versions_audit(pipeline: ReviewPipeline, ws: Workspace) -> DataFrame:
+    """Per run, what it changed in the latest-version table and how that differs from a fresh dedupe.
+
+    Run 0 brings the bulk export, later runs the rows they ingest.
+    """
+    from revlake.streaming.state import read_latest, upsert_latest
+
+    spark, state = pipeline.spark, ws.path("state", "latest")
+    arrived = ws.path("arrived")
+    rows = pipeline.bulk_reviews().withColumn("run_id", F.lit(0).cast("bigint"))
+    rows = rows.unionByName(pipeline.ingested_rows(keep=("run_id",)).select(*rows.columns))
+    rows.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(arrived)
+    rows = spark.read.parquet(arrived)
+    same = F.lit(True)
+    for c in STG_REVIEW_COLUMNS:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+
+    def compared(a: DataFrame, b: DataFrame) -> DataFrame:
+        a, b = a.withColumn("_in", F.lit(1)).alias("a"), b.withColumn("_in", F.lit(1)).alias("b")
+        both = a.join(b, F.col("a.review_id").eqNullSafe(F.col("b.review_id")), "full")
+        return both.select(
+            F.col("a._in").isNotNull().alias("in_a"), F.col("b._in").isNotNull().alias("in_b"), same.alias("same")
+        )
+
+    audit = []
+    for r in range(pipeline.runs + 1):
+        new = models.stg_reviews(rows.where(F.col("run_id") == r))
+        upsert_latest(spark, new, state, r)
+        table = read_latest(spark, state)
+        ids = new.select(F.col("review_id").alias("_id")).distinct()
+        before, after = (
+            t.join(ids, t.review_id.eqNullSafe(ids["_id"]), "left_semi")
+            for t in (read_latest(spark, state, before=r), table)
+        )
+        changes = compared(after, before).agg(
+            F.count_if(F.expr("in_a and not in_b")), F.count_if(F.expr("in_a and in_b and not same"))
+        ).first()
+        fresh = models.reviews_deduped(models.stg_reviews(rows.where(F.col("run_id") <= r)))
+        whole = compared(table, fresh).agg(
+            F.count_if("in_a"),
+            F.coalesce(F.sum(F.when(~F.col("same"), F.col("in_a").cast("int") + F.col("in_b").cast("int"))), F.lit(0)),
+        ).first()
+        audit.append((r, whole[0], changes[0], changes[1], whole[1]))
+    return spark.createDataFrame(
+        audit, "run_id bigint, table_rows bigint, inserted bigint, replaced bigint, differences bigint"
+    )
+
+
 # -- end-to-end jobs ------------------------------------------------------------
 
 

@@ -20,3 +20,15 @@ def table_exists(path: str) -> bool:
         if not entries.next().getPath().getName().startswith(("_", ".")):
             return True
     return False
+
+
+def complete_tables(path: str) -> list[str]:
+    """Names of the tables in the folder ``path`` whose write has finished."""
+    context = SparkSession.active().sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+    return [name for name in names if files.exists(hadoop.Path(f"{path}/{name}/_SUCCESS"))]
