@@ -622,12 +622,9 @@ def _lake_stream_scenario(spark: SparkSession, exports_dir: str, name: str, drai
         ws.lake,
         initial_ledger=p.exports.processed_files(),
     )
-    arrivals = job.arrival_runs()
     for r in range(1, p.runs + 1):
-        if r in arrivals:
-            report = job.run(r, p.clock(r))
-            if report.rows_appended or report.files_ingested:
-                drain(p, ws)
+        job.run(r, p.clock(r))
+        drain(p, ws)
     return p, ws
 
 
