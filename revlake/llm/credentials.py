@@ -26,6 +26,16 @@ from pyspark.sql import Window
 # Strong kinds in the order in which ties on the start are listed.
 STRONG_KINDS = ("assign", "access", "hex")
 
+# Three kinds of characters in what follows, which may hold the further ones given.
+_MIXED = "(?=[A-Za-z{0}]*+[0-9])(?=[a-z0-9{0}]*+[A-Z])(?=[A-Z0-9{0}]*+[a-z])"
+# A random token: 40 characters of Base64, or 20 to 256 with a mixed stretch of 12 between separators,
+# which the words of file paths and hyphenated names lack.  The path of a URL names a page and is left out.
+_BARE = (
+    "(?<![A-Za-z0-9+/_-])" + _MIXED.format("+/_-") + "(?:[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_=-])"
+    "|(?!//)(?=(?:[A-Za-z0-9+]*+[/_-]){0,60}?" + _MIXED.format("+") + "[A-Za-z0-9+]{12})"
+    r"""(?<!://[^\s"'<>?:]{1,200})[A-Za-z0-9+/_-]{20,256}+(?![A-Za-z0-9+/_-])={0,2})"""
+)
+
 # kind: (pattern, group holding the value, least length of the value, part of a credential).
 # Java patterns; the first match from the left wins and its text is not searched again.
 PATTERNS = {
@@ -36,18 +46,14 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20, "identifier"),
     "hex": (r"[0-9a-f]{24,}", 0, 24, "secret"),
     "account": (
-        r"""(?i)\b(client_?id|access_?key_?id|account|username|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._+-]+)""",
+        r"""(?i)(?<![A-Za-z0-9])(client_?id|access_?key_?id|account|username|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._+-]+)""",
         2, 3, "identifier",
     ),
     "phrase": (
-        r"""(?i)\b(pwd|passphrase|private_?key|credential)["']?\x20*[:=]\x20*["']?([^\s"'<>,;]+)""",
+        r"""(?i)(?<![A-Za-z0-9])(pwd|passphrase|private_?key|secret_?(?:access_?)?key|credential)["']?\x20*[:=]\x20*["']?([^\s"'<>,;]+)""",
         2, 4, "secret",
     ),
-    "bare": (
-        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_=-]))"
-        r"(?=[^0-9]{0,39}[0-9])(?=[^A-Z]{0,39}[A-Z])(?=[^a-z]{0,39}[a-z])[A-Za-z0-9+/]{40}",
-        0, 40, "secret",
-    ),
+    "bare": (_BARE, 0, 20, "secret"),
     "endpoint": (r"""(?i)\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", 0, 8, "endpoint"),
 }
 
