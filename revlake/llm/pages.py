@@ -2,7 +2,9 @@
 
 A page becomes a stream of text blocks.  Markup tells what it can: blocks of menus,
 headers, footers, sidebars, forms, notices, adverts and comments are no main text,
-and blocks inside an article container are.  For the rest, the token streams of a
+and blocks inside an article container are, also where only a wrapper around the
+container looks like such a part.  A form counts by its controls: one that holds a
+page's text is a wrapper.  For the rest, the token streams of a
 host's pages are concatenated and sorted as a suffix array; long runs that stand on
 several distinct pages are boilerplate, and unique runs are kept.  A page with an
 article container is that container's text; other pages are their unique blocks.
@@ -49,33 +51,55 @@ INLINE = {
 # Elements that end where the next one of their kind, or any other block, begins.
 OPEN_ENDED = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
               "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
-NOISE_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
-# Words in a class, id or role that mark a part as no main text.
-NOISE_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav",
-    "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar",
-    "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+# Parts of a page in which even an article is no main text.
+CLOSED_ELEMENTS = {"nav", "footer", "aside", "menu", "dialog", "button"}
+CLOSED_NAMES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "commentlist", "commentsarea",
+    "commentslist", "commentssection", "complementary", "contentinfo", "disqus", "footer", "related", "relatedarticles",
+    "relatedposts", "sidebar", "sitefooter", "sponsor", "sponsored",
 }
-
-
-def _is_noise(name: str, attributes: str, in_main: bool) -> bool:
-    if name in NOISE_ELEMENTS or (name == "header" and not in_main):
-        return True
-    words = re.findall("[a-z]+", " ".join(_NAMED.findall(attributes)).lower()) if "=" in attributes else []
-    return name not in ("body", "html", "article", "main") and not NOISE_WORDS.isdisjoint(words)
+# Other whole names of a class, id or role, without hyphens, that mark a part as no main text.
+NOISE_NAMES = {
+    "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookiebanner", "cookiebar", "cookieconsent",
+    "cookienotice", "cookies", "mainmenu", "mainnav", "menu", "modal", "nav", "navbar", "navigation", "navmenu",
+    "newsletter", "notice", "popup", "promo", "share", "sharebuttons", "sharing", "sitenav", "social", "sociallinks",
+    "subscribe", "toolbar", "widget",
+}
+CONTROLS = {"input", "select", "textarea", "button"}
+# A form around one of these wraps a page.
+PAGE_PARTS = {"article", "main", "nav", "header", "footer", "h1"}
+# Words that a form has per control at most; one with more text wraps a page too.
+FORM_WORDS = 10
+
+
+def _zone(name: str, attributes: str, outer: str) -> str:
+    """Zone of an element that begins in the zone ``outer``."""
+    if outer == "closed" or name in ("body", "html"):
+        return outer
+    if name in ("article", "main"):
+        return "main"
+    values = " ".join(_NAMED.findall(attributes)) if "=" in attributes else ""
+    names = set(re.sub("[\"']", " ", re.sub("[-_]", "", values.lower())).split())
+    if name in CLOSED_ELEMENTS or names & CLOSED_NAMES:
+        return "closed"
+    return "noise" if (name == "header" and outer != "main") or names & NOISE_NAMES else outer
 
 
 def page_blocks(source: str) -> list[tuple[str, str]]:
     """Blocks of a page in order, each with ``main``, ``noise`` or ``open``."""
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str]] = []
+    blocks: list[tuple[str, str, int]] = []
+    # Name, zone and form of every open element; form 0 is none.
+    stack: list[tuple[str, str, int]] = []
     parts: list[str] = []
+    # Words that each form may have, and those it has.
+    allowed, words = [0], [0]
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, stack[-1][1] if stack else "open"))
+            _, zone, form = stack[-1] if stack else ("", "open", 0)
+            blocks.append((text, zone, form))
+            words[form] += len(text.split())
         parts.clear()
 
     at = 0
@@ -85,6 +109,12 @@ def page_blocks(source: str) -> list[tuple[str, str]]:
         if not tag[2]:
             continue
         name = tag[2].lower()
+        form = stack[-1][2] if stack else 0
+        if form and not tag[1]:
+            if name in PAGE_PARTS:
+                allowed[form] = -1
+            elif name in CONTROLS and allowed[form] >= 0 and "hidden" not in tag[3].lower():
+                allowed[form] += FORM_WORDS
         if name in SKIPPED and not tag[1]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(source, at)
             at = end.end() if end else len(source)
@@ -113,18 +143,23 @@ def page_blocks(source: str) -> list[tuple[str, str]]:
                         break
                 if stack[depth][0] not in INLINE:
                     break
-        zone = stack[-1][1] if stack else "open"
-        if zone != "noise":
-            if _is_noise(name, tag[3], zone == "main"):
-                if name in INLINE:
-                    end_block()
-                zone = "noise"
-            elif name in ("article", "main"):
-                zone = "main"
-        stack.append((name, zone))
+        outer, form = stack[-1][1:] if stack else ("open", 0)
+        zone = _zone(name, tag[3], outer)
+        if name in INLINE and zone != outer:
+            end_block()
+        if name in ("article", "main"):
+            form = 0
+        elif name == "form":
+            form = len(words)
+            allowed.append(FORM_WORDS)
+            words.append(0)
+        stack.append((name, zone, form))
     parts.append(source[at:])
     end_block()
-    return blocks
+    return [
+        (text, "noise" if zone == "closed" or (form and words[form] <= allowed[form]) else zone)
+        for text, zone, form in blocks
+    ]
 
 
 def suffix_order(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

@@ -67,6 +67,18 @@ def test_page_text_of_markup():
     assert main == ["Head & line", "One bold word two", "Next <p>", "a", "b"]
 
 
+def test_wrappers_do_not_hide_an_article():
+    article = "<article><p>Whole text</p></article>"
+    for wrapper in ('<div class="has-sidebar">', '<div class="elementor-widget">', '<div class="widget">', "<form>"):
+        name = wrapper[1:5].strip()
+        blocks = pages.page_blocks(f"<body>{wrapper}<nav>Menu</nav>{article}</{name}></body>")
+        assert blocks == [("Menu", "noise"), ("Whole text", "main")], wrapper
+    assert pages.page_blocks(f'<div class="comments">{article}</div>') == [("Whole text", "noise")]
+    text = "word " * 40
+    assert pages.page_blocks(f"<form><input name=q><p>{text}</p></form>") == [(text.strip(), "open")]
+    assert pages.page_blocks("<form><label>Your name</label><input></form>") == [("Your name", "noise")]
+
+
 def test_repeated_blocks_of_a_host_go_and_unique_ones_stay(spark):
     row = "<div>Read more about our many fine offers today</div><div>On{0} this{0} page{0} all{0} is{0} its{0} own{0}</div>"
     rows = [(i, "http://a.example/x", row.format(i)) for i in range(6)]
