@@ -10,7 +10,8 @@ several distinct pages are boilerplate, and unique runs are kept.  A page with a
 article container is that container's text; other pages are their unique blocks.
 
 A host with much text is dealt by page id into groups of about ``group_bytes``, so
-a large host is never one task; boilerplate repeats in every group.
+a large host is never one task.  Its groups add up on how many distinct pages each run
+stands, so the answer does not depend on the size of the host.
 
 Defined cases: null or empty html gives an empty text; a page without a valid url
 belongs to the host ''; repeated rows are judged one by one, and copies of a page
@@ -173,8 +174,8 @@ def suffix_order(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return np.argsort(rank, kind="stable"), rank
 
 
-def repeated_tokens(streams: list[list[str]], run: int, pages: int) -> list[np.ndarray]:
-    """Per stream, which tokens lie in a run of ``run`` tokens that ``pages`` distinct streams share."""
+def _sorted_runs(streams: list[list[str]], run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rank of the run of tokens that begins at each place, and the distinct stream it lies in."""
     copies = {}
     owner_of = [copies.setdefault(tuple(s), len(copies)) for s in streams]
     ids: dict[str, int] = {}
@@ -183,25 +184,77 @@ def repeated_tokens(streams: list[list[str]], run: int, pages: int) -> list[np.n
         # A token of its own ends each stream, so that no run crosses pages.
         flat += [ids.setdefault(t, len(ids)) for t in stream] + [-i - 1]
         owner += [owner_of[i]] * (len(stream) + 1)
-    order, rank = suffix_order(np.array(flat, np.int64), run)
-    held = np.array(owner)[order]
-    groups = pd.Series(held).groupby(rank[order]).nunique().to_numpy()
-    starts = np.flatnonzero(groups[rank] >= pages)
-    covered = np.zeros(len(flat) + run, np.int64)
+    return suffix_order(np.array(flat, np.int64), run)[1], np.array(owner)
+
+
+def _covered(streams: list[list[str]], starts: np.ndarray, run: int) -> list[np.ndarray]:
+    """Per stream, which tokens lie in a run that begins at one of ``starts``."""
+    ends = np.cumsum([len(s) + 1 for s in streams])
+    covered = np.zeros(ends[-1] + run, np.int64)
     np.add.at(covered, starts, 1)
     np.add.at(covered, starts + run, -1)
     covered = np.cumsum(covered) > 0
-    ends = np.cumsum([len(s) + 1 for s in streams])
     return [covered[e - len(s) - 1 : e - 1] for e, s in zip(ends, streams, strict=True)]
 
 
-def _main_texts(group: pd.DataFrame) -> pd.DataFrame:
-    """Texts of the pages of one host, or of a part of it."""
-    streams = [[t for block in blocks for t in block["text"].split()] for blocks in group["rest"]]
+def repeated_tokens(streams: list[list[str]], run: int, pages: int) -> list[np.ndarray]:
+    """Per stream, which tokens lie in a run of ``run`` tokens that ``pages`` distinct streams share."""
+    rank, owner = _sorted_runs(streams, run)
+    sharing = pd.Series(owner).groupby(rank).nunique().to_numpy()
+    return _covered(streams, np.flatnonzero(sharing[rank] >= pages), run)
+
+
+def run_hashes(streams: list[list[str]], run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places at which a whole run begins, and the hash of each run, equal in every process."""
+    tokens = np.array([t for s in streams for t in [*s, ""]], object)
+    hashed = np.concatenate((pd.util.hash_array(tokens), np.zeros(run, np.uint64)))
+    total = np.zeros(len(tokens), np.uint64)
+    for step in range(run):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashed[step : step + len(tokens)]
+    ends = np.cumsum([len(s) + 1 for s in streams])
+    left = np.repeat(ends, [len(s) + 1 for s in streams]) - 1 - np.arange(len(tokens))
+    places = np.flatnonzero(left >= run)
+    return places, total[places].view(np.int64)
+
+
+def _streams(group: pd.DataFrame) -> list[list[str]]:
+    return [[t for block in blocks for t in block["text"].split()] for blocks in group["rest"]]
+
+
+def _group_runs(group: pd.DataFrame) -> pd.DataFrame:
+    """Runs of one group of a large host, each with up to ``DISTINCT_PAGES`` distinct pages that have it.
+
+    ``part`` is set where a page without an article container has the run.
+    """
+    if group["groups"].iloc[0] <= 1:
+        return pd.DataFrame(columns=["host", "run", "page", "part"], dtype=object)
+    streams = _streams(group)
+    sizes = [len(s) + 1 for s in streams]
+    places, hashed = run_hashes(streams, RUN_TOKENS)
+    page = np.repeat(pd.util.hash_array(np.array([" ".join(s) for s in streams], object)).view(np.int64), sizes)
+    undecided = np.repeat(group["main"].isna().to_numpy(), sizes)
+    runs = pd.DataFrame(
+        {"rank": _sorted_runs(streams, RUN_TOKENS)[0][places], "run": hashed, "page": page[places], "asks": undecided[places]}
+    )
+    runs["asks"] = runs.groupby("rank")["asks"].transform("any")
+    runs = runs.drop_duplicates(["rank", "page"])
+    runs = runs[runs.groupby("rank").cumcount() < DISTINCT_PAGES]
+    part = pd.Series(group["part"].iloc[0], runs.index, "Int64").where(runs["asks"])
+    return pd.DataFrame({"host": group["host"].iloc[0], "run": runs["run"], "page": runs["page"], "part": part})
+
+
+def _main_texts(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """Texts of the pages of one host, or of a part of it with the ``known`` repeated runs of the whole."""
+    if group.empty:
+        return pd.DataFrame(columns=["page_id", "url", "text"], dtype=object)
+    streams = _streams(group)
+    if group["groups"].iloc[0] <= 1:
+        covered = repeated_tokens(streams, RUN_TOKENS, DISTINCT_PAGES)
+    else:
+        places, hashed = run_hashes(streams, RUN_TOKENS)
+        covered = _covered(streams, places[np.isin(hashed, known["run"].to_numpy(np.int64))], RUN_TOKENS)
     texts = []
-    for main, rest, repeated in zip(
-        group["main"], group["rest"], repeated_tokens(streams, RUN_TOKENS, DISTINCT_PAGES), strict=True
-    ):
+    for main, rest, repeated in zip(group["main"], group["rest"], covered, strict=True):
         at, unique = 0, []
         for block in rest:
             size = len(block["text"].split())
@@ -234,12 +287,24 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
         .filter("groups > 1")
     )
     listed = large.limit(SHORT_LIST + 1).count() <= SHORT_LIST
-    return (
+    parsed = (
         sized.join(F.broadcast(large) if listed else large, "host", "left")
         .fillna(1, ["groups"])
         .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
         .withColumn("parsed", parse("html"))
-        .select("page_id", "url", "host", "part", "parsed.main", "parsed.rest")
-        .groupBy("host", "part")
+        .select("page_id", "url", "host", "part", "groups", "parsed.main", "parsed.rest")
+    )
+    # Groups of a large host add up their pages by run; each gets back the repeated runs that it asks for.
+    repeated = (
+        parsed.groupBy("host", "part")
+        .applyInPandas(_group_runs, "host string, run long, page long, part long")
+        .groupBy("host", "run")
+        .agg(F.collect_set("page").alias("pages"), F.collect_set("part").alias("parts"))
+        .filter(F.size("pages") >= DISTINCT_PAGES)
+        .select("host", F.explode("parts").alias("part"), "run")
+    )
+    return (
+        parsed.groupBy("host", "part")
+        .cogroup(repeated.groupBy("host", "part"))
         .applyInPandas(_main_texts, "page_id long, url string, text string")
     )

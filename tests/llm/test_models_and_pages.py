@@ -90,6 +90,18 @@ def test_repeated_blocks_of_a_host_go_and_unique_ones_stay(spark):
     }
 
 
+def test_large_hosts_give_the_texts_of_small_ones(spark):
+    own = "<div>" + " ".join(f"w{{0}}x{i}" for i in range(9)) + "</div>"
+    notice = "<div>This old notice stands on a few pages only</div>"
+    rows = [(i, "http://a.example/x", own.format(i) + notice * (i % 10 == 0)) for i in range(40)]
+    # Copies of a page count as one, wherever they are dealt.
+    rows += [(i, "http://a.example/x", "<div>These words stand on copies of one page</div>") for i in range(40, 60)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    small, large = ({r["page_id"]: r["text"] for r in pages.extract_main_text(table, n).collect()} for n in (1 << 20, 200))
+    assert small == large and len(large) == 60
+    assert "notice" not in large[0] and large[45] == "These words stand on copies of one page"
+
+
 def test_pipeline_stages_take_effect(spark, sf001, tmp_path):
     from corpus_pipeline import STAGES, run
 
