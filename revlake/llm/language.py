@@ -7,7 +7,7 @@ labels spans of one language.  A document gets the language that covers most of
 its letters; the score is the share of letters it covers.
 
 The model is fitted on a sample of about ``max_documents`` labelled rows, a
-documented bound; its size is fixed by the number of languages.  Prediction is
+documented bound that the languages share equally; its size is fixed by the number of languages.  Prediction is
 one pass over the whole texts without a shuffle.
 
 Defined cases: a null text and a text without a letter are ``und`` with score 0;
@@ -83,12 +83,29 @@ class _Letters:
         return at, mixed >> np.uint32(16), script
 
 
+def sample_shares(rows: dict[str, int], max_documents: int) -> dict[str, float]:
+    """Share to draw of each language that has more rows than an equal part of ``max_documents`` allows."""
+    left, shares = max_documents, {}
+    for i, (lang, n) in enumerate(sorted(rows.items(), key=lambda x: x[1])):
+        kept = min(n, left / (len(rows) - i))
+        left -= kept
+        if kept < n:
+            shares[lang] = kept / n
+    return shares
+
+
 def fit_languages(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> LanguageModel:
-    """Fit on about ``max_documents`` rows of (``doc_id``, ``text``, ``lang``), chosen by a hash of the id."""
+    """Fit on about ``max_documents`` rows of (``doc_id``, ``text``, ``lang``), chosen by a hash of the id.
+
+    Every language keeps up to the same number of rows, so that a rare one is learned too.
+    """
     labelled = labelled.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull())
-    rows = labelled.select("doc_id", "lang").count()
-    share = min(1.0, max_documents / max(rows, 1))
-    sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    shares = sample_shares(rows, max_documents)
+    sample = labelled
+    if shares:
+        share = F.coalesce(F.create_map(*[F.lit(x) for one in shares.items() for x in one])[F.col("lang")], F.lit(1.0))
+        sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) < share * float(1 << 52))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters = _Letters()

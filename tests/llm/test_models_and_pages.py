@@ -31,6 +31,14 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert rows[6]["language"] in model.languages and 0.5 < rows[5]["language_score"] < 1
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(2)
+    fit = [(i, sentence(rng, "bb" if i % 500 == 7 else "aa", 9), "bb" if i % 500 == 7 else "aa") for i in range(3000)]
+    model = language.fit_languages(spark.createDataFrame(fit, "doc_id long, text string, lang string"), 60)
+    assert model.languages == ["aa", "bb"]
+    assert language.sample_shares({"aa": 2994, "bb": 6}, 60) == {"aa": 54 / 2994}
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     labels = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = [r for r in queries.document_languages(spark, sf001).collect() if r["held_out"] and labels[r["doc_id"]]]
