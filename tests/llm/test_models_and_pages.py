@@ -110,6 +110,16 @@ def test_large_hosts_give_the_texts_of_small_ones(spark):
     assert "notice" not in large[0] and large[45] == "These words stand on copies of one page"
 
 
+def test_pipeline_keeps_texts_in_three_languages(spark):
+    from corpus_pipeline import keep_identified
+
+    rng = random.Random(3)
+    rows = [(i, sentence(rng, lang, 60), lang) for i, lang in enumerate(list(SYLLABLES) * 20)]
+    rows += [(100, ". ".join(sentence(rng, lang, 40) for lang in SYLLABLES), None), (101, "12 %", None)]
+    kept = keep_identified(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r["doc_id"] for r in kept.collect()} == {*range(60), 100}
+
+
 def test_pipeline_stages_take_effect(spark, sf001, tmp_path):
     from corpus_pipeline import STAGES, run
 
