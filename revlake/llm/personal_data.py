@@ -2,8 +2,8 @@
 
 Plain forms (e-mail, IPv4 address, card number, international phone number) are
 always reported.  Further generators propose overlapping spans with high recall:
-addresses written with "(at)", IPv6 groups, card numbers beside other numbers,
-national phone numbers.  Boosted trees score each of these from its format and the
+addresses written with "(at)", whole and shortened IPv6 addresses, card numbers beside
+other numbers, national phone numbers with and without a leading 0.  Boosted trees score each of these from its format and the
 words before it, and a threshold per kind, calibrated for precision on held-out
 examples, selects those to report.
 
@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -38,12 +40,15 @@ _DIGITS = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Generators of further candidates; they may overlap each other and the plain forms.
-GENERATORS = {
-    "email": re.compile(r"[\w.+-]{1,64} ?[(\[{] ?at ?[)\]}] ?[\w-]{1,63}(?: ?(?:\.|[(\[{] ?dot ?[)\]}]) ?[\w-]{2,63}){1,4}", re.I),
-    "ip": re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![\w:])"),
-    "card": re.compile(r"(?<![\w.])(?:[0-9]{13,19}|[0-9]{4}(?:[ ./_-]{1,2}[0-9]{4}){3})(?![\w])"),
-    "phone": re.compile(r"(?<![\w.+-])\(?0[0-9]{1,4}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![\w-])"),
-}
+GENERATORS = [
+    ("email", re.compile(r"[\w.+-]{1,64} ?[(\[{] ?at ?[)\]}] ?[\w-]{1,63}(?: ?(?:\.|[(\[{] ?dot ?[)\]}]) ?[\w-]{2,63}){1,4}", re.I)),
+    ("ip", re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![\w:])")),
+    ("ip", re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?(?![\w:])")),
+    ("card", re.compile(r"(?<![\w.])(?:[0-9]{13,19}|[0-9]{4}(?:[ ./_-]{1,2}[0-9]{4}){3})(?![\w])")),
+    ("phone", re.compile(r"(?<![\w.+-])\(?0[0-9]{1,4}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![\w-])")),
+    ("phone", re.compile(r"(?<![\w.+-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ ./-])[2-9][0-9]{2}[ .-][0-9]{4}(?![\w-])")),
+    ("phone", re.compile(r"(?<![\w.+-])(?:\([1-9][0-9]{1,3}\)|[1-9][0-9]{1,3})(?:[ ./-][0-9]{2,4}){2,4}(?![\w-])")),
+]
 # Words before a value that speak for or against each kind.
 CUES = {
     "email": ("mail", "contact", "write", "correo", "courriel"),
@@ -105,6 +110,8 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         float(len(set(digits))),
         float(value.startswith(("0", "(0")) and not value.startswith("00")),
         float(bool(re.fullmatch(r"[0-9]{1,2}[./-][0-9]{1,2}[./-](?:[0-9]{2}){1,2}", value))),
+        float("::" in value),
+        float(bool(re.fullmatch(r"\(?[2-9][0-9]{2}(?:\) ?|[ ./-])[2-9][0-9]{2}[ .-][0-9]{4}", value))),
         float(any(cue in before for cue in CUES[kind])),
         float(any(cue in before for cue in AGAINST)),
     ]
@@ -113,12 +120,20 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """What the generators propose beyond the plain forms."""
     plain = set(plain_spans(text))
+    # Last end of the plain spans up to each start: a phone number inside one is part of it.
+    starts = sorted((start, end) for _, start, end in plain)
+    ends = list(accumulate((end for _, end in starts), max))
     found = []
-    for kind, pattern in GENERATORS.items():
+    for kind, pattern in GENERATORS:
         if kind == "email" and not re.search(r"[(\[{] ?at ?[)\]}]", text, re.I):
             continue
         found += [(kind, *m.span()) for m in pattern.finditer(text)]
-    return [c for c in found if c not in plain]
+
+    def inside(start: int, end: int) -> bool:
+        at = bisect_right(starts, (start, len(text)))
+        return at > 0 and ends[at - 1] >= end
+
+    return [c for c in dict.fromkeys(found) if c not in plain and not (c[0] == "phone" and inside(*c[1:]))]
 
 
 def example_lines(n: int = EXAMPLES, seed: int = 7) -> list[tuple[str, str, float]]:
@@ -153,6 +168,13 @@ def example_lines(n: int = EXAMPLES, seed: int = 7) -> list[tuple[str, str, floa
         elif kind == "ip":
             value = ":".join("%x" % rng.randrange(16 if not label else 65536) for _ in range(8))
             lead = cue if label else other
+            if rng.random() < 0.5:
+                # Shortened addresses speak for themselves; short look-alikes are names in source code.
+                groups = ["%x" % rng.randrange(4096, 65536), *["%x" % rng.randrange(65536) for _ in range(rng.randint(0, 3))]]
+                value = ":".join(groups) + "::" + rng.choice(["1", "%x" % rng.randrange(65536)])
+                if not label:
+                    value = "::".join("".join(rng.choice("abcdef") for _ in range(rng.randint(1, 4))) for _ in "12")
+                lead = rng.choice([cue, other])
         elif kind == "card":
             value, lead = written(card(bool(label))), cue if rng.random() < 0.5 else other
         else:
@@ -160,6 +182,15 @@ def example_lines(n: int = EXAMPLES, seed: int = 7) -> list[tuple[str, str, floa
             if not label and rng.random() < 0.5:
                 value = f"0{rng.randint(1, 9)}.{rng.randint(10, 12)}.{rng.randint(1950, 2030)}"
             lead = cue if label else other
+            if rng.random() < 0.5:
+                area, rest = rng.choice("23456789") + number(2), rng.choice("23456789") + number(2)
+                sign = rng.choice(" .-")
+                value = f"{rng.choice([f'({area}) ', area + sign])}{rest}{sign}{number(4)}"
+                lead = rng.choice([cue, rng.choice(["the", "and", "of", ""]) + " "]) if label else rng.choice(AGAINST) + " "
+            elif rng.random() < 0.3:
+                value = f"{rng.randint(60, 99)} {number(3)} {number(2)} {number(2)}"
+                if not label:
+                    value = rng.choice([f"{rng.randint(1950, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}", f"{rng.randint(10, 99)} {number(2)} {number(2)}"])
         out.append((f"{rng.choice(['', 'and ', 'see '])}{lead}{value} ok", kind, label))
     return out
 
@@ -205,7 +236,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     @pandas_udf(f"plain array<{span}>, proposed array<struct<span:{span},features:array<double>>>")
     def propose(texts: pd.Series) -> pd.DataFrame:
-        signs = re.compile(r"[0-9@]|[(\[{] ?at ?[)\]}]|(?:[A-F]{1,4}:){7}", re.I)
+        signs = re.compile(r"[0-9@]|[(\[{] ?at ?[)\]}]|(?:[A-F]{1,4}:){7}|[A-F]::|::[A-F]", re.I)
         rows = []
         for text in texts:
             if not text or not signs.search(text):
