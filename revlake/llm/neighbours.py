@@ -13,6 +13,7 @@ query are merged.
 Defined cases: vectors that are null, zero, or hold null or non-finite components
 take no part; with fewer than ``k`` candidates all are returned; ties go to the
 smaller id; repeated vectors are all candidates; a query never meets its own id;
+a query id that stands several times is asked once, with the vector that sorts first;
 an empty table gives an empty result; other columns are ignored.
 """
 
@@ -147,7 +148,12 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     vectors = vectors.select("vec_id", "embedding").filter(usable(F.col("embedding")))
-    queries = queries.select("vec_id", "embedding").filter(usable(F.col("embedding")))
+    queries = (
+        queries.select("vec_id", "embedding")
+        .filter(usable(F.col("embedding")))
+        .groupBy("vec_id")
+        .agg(F.min("embedding").alias("embedding"))
+    )
     rows = vectors.count()
     if not rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

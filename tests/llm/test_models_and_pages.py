@@ -66,6 +66,13 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_repeated_query_rows_are_asked_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [9.0, 0.0]), *[(i, [1.0 + i, 0.0]) for i in range(1, 7)]]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id = 0"), k=4).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(i, i, float(i)) for i in range(1, 5)]
+
+
 def test_page_text_of_markup():
     source = """<html><head><title>T</title><style>p{}</style></head><body><header>Top</header><nav><a>Menu</a></nav>
     <div class="cookie-notice">Cookies</div><article><header><h1>Head &amp; line</h1></header><p>One <b>bold</b>
