@@ -20,7 +20,9 @@ from revlake.llm import (
     pages,
     personal_data,
     repeats,
+    search,
     sharding,
+    toxicity,
 )
 from revlake.llm.near_duplicates import near_duplicate_components
 
@@ -149,3 +151,23 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty best documents for the text of every benchmark item."""
+    return search.search_documents(
+        _table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "benchmark")
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, with those held out of the fit marked."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").filter(~_held_out())
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return found.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from revlake.llm.terms import term_slices
 from revlake.session import checkpoint_root
 
 RESULTS = 50
@@ -48,27 +49,14 @@ _SEGMENT_POSTINGS = 4_000_000
 # Queries whose bundles meet the postings of a segment in one task.
 _TOGETHER = 256
 _SLOTS = 1 << 22
-# Bytes of text split at once.
-_AT_ONCE = 8_000_000
 _NO_ID = np.iinfo(np.int64).min
 
-# ASCII letters in lower case and digits stand, other ASCII separates, and all else belongs to terms.
-_FOLDED = bytes(
-    b if b > 127 or chr(b).isalnum() and not chr(b).isupper() else b + 32 if chr(b).isupper() else 32
-    for b in range(256)
-)
-
 
 def term_counts(text: str | None) -> Counter[bytes]:
     """How often each term occurs in a whole text."""
-    data = (text or "").encode().translate(_FOLDED)
     found: Counter[bytes] = Counter()
-    start = 0
-    while start < len(data):
-        end = data.find(b" ", start + _AT_ONCE)
-        end = len(data) if end < 0 else end
-        found.update(data[start:end].split())
-        start = end
+    for terms in term_slices(text):
+        found.update(terms)
     return found
 
 

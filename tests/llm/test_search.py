@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 
-from revlake.llm import search
+from revlake.llm import search, terms
 
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -72,6 +72,6 @@ def test_empty_tables(spark):
 
 
 def test_long_texts_are_split_between_terms(monkeypatch):
-    monkeypatch.setattr(search, "_AT_ONCE", 5)
+    monkeypatch.setattr(terms, "_AT_ONCE", 5)
     text = "alpha, beta Alpha gammadeltaepsilon b"
     assert search.term_counts(text) == {b"alpha": 2, b"beta": 1, b"gammadeltaepsilon": 1, b"b": 1}
