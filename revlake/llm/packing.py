@@ -15,7 +15,8 @@ id alone; repeated rows are packed once each; other columns are ignored.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,9 @@ END_OF_DOCUMENT = 1
 # Split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A run of white space this long exceeds what the faster encoder's patterns can step back over.
+_LONG_BLANK = re.compile(r"\s{10000}")
+
 # Tokens of output that a worker gathers before it hands them on.
 _YIELD_TOKENS = 2_000_000
 
@@ -54,6 +58,22 @@ def load_encoding(tokenizer_path: str):
     )
 
 
+def encoder(tokenizer_path: str) -> Callable[[str], list[int]]:
+    """A function from texts to token ids."""
+    from tokenizers import Tokenizer
+
+    fast, plain = load_encoding(tokenizer_path), None
+
+    def encode(text: str) -> list[int]:
+        nonlocal plain
+        if not _LONG_BLANK.search(text):
+            return fast.encode(text, allowed_special="all")
+        plain = plain or Tokenizer.from_file(tokenizer_path)
+        return plain.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def piece_lengths(n_tokens: int, longest: int = LONGEST) -> list[int]:
     """Lengths of a document's pieces: whole ones first, then falling powers of two."""
     whole, rest = divmod(n_tokens, longest)
@@ -73,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = LONGEST)
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        encoding = load_encoding(tokenizer_path)
+        encode = encoder(tokenizer_path)
         schema = pa.schema(
             [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
              ("ids", pa.binary()), ("doc_tokens", pa.int64())]
@@ -82,7 +102,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = LONGEST)
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = encode(text.as_py() or "")
                 data = np.array([*ids, END_OF_DOCUMENT], dtype="<u4").tobytes()
                 total, start = len(ids) + 1, 0
                 for length in piece_lengths(total, longest):
