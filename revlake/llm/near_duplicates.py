@@ -209,21 +209,27 @@ def _bits(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _links_in_block(group: pd.DataFrame) -> pd.DataFrame:
-    """Links of the open members of a family to the members of one block.
+    """Links between the open members of a family and the members of one block.
 
-    Of the links to members that are linked to the family's first member, one is enough.
+    Of all links, those that connect what the ones before them did not; so there are
+    fewer links than members.  Members that are not open are connected already, by the
+    family's first member.
     """
     group = group.reset_index(drop=True)
     sizes = group["tokens"].map(len).to_numpy()
     bits = _bits(list(group["tokens"]))
     nodes, is_open = group["node"].to_numpy(), group["open"].to_numpy()
     asked, here = np.flatnonzero(group["asked"]), np.flatnonzero(~group["asked"])
+    _, number = np.unique(nodes, return_inverse=True)
+    joined = np.arange(number.max() + 1)
+    joined[number[~is_open]] = number[~is_open].min(initial=len(joined))
     out = []
     for x in asked:
         near = here[9 * np.bitwise_count(bits[here] & bits[x]).sum(axis=1) >= 4 * (sizes[here] + sizes[x])]
-        near = near[nodes[near] != nodes[x]]
-        closed = near[~is_open[near]][:1]
-        out += [(nodes[x], nodes[y]) for y in (*closed, *near[is_open[near] & (nodes[near] > nodes[x])])]
+        own = joined[number[x]]
+        parts, first = np.unique(joined[number[near]], return_index=True)
+        out += [(nodes[x], nodes[y]) for y in near[first[parts != own]]]
+        joined[np.isin(joined, parts)] = own
     return pd.DataFrame(out, columns=["src", "dst"])
 
 
