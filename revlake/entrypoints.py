@@ -16,7 +16,7 @@ from revlake.functions.time import cutoff_value
 from revlake.operators.merge import delete_insert as merge_delete_insert
 from revlake.operators.merge import read_monthly_table
 from revlake.operators import checks as check_ops
-from revlake.plans import analytics, diagnostics, jobs, models, people, staging
+from revlake.plans import analytics, diagnostics, erasure, jobs, models, people, staging
 from revlake.plans import ingest as ingest_plan
 from revlake.plans.ingest import LandingIngest
 from revlake.plans.pipeline import REPROCESS_MONTHS, ReviewPipeline
@@ -169,8 +169,8 @@ def repair_monthly_table(spark: SparkSession, exports_dir: str) -> DataFrame:
     p = _pipeline(spark, exports_dir)
     ws = Workspace.create(spark, "repair_monthly_table")
     jobs.incremental_run_job(p, ws)
-    jobs.repair_monthly(spark, ws)
-    return read_monthly_table(spark, ws.monthly)
+    jobs.repair_versions(spark, ws, p.runs + 1)
+    return jobs.monthly_versions(spark, ws).read()
 
 
 def _bulk_table(spark: SparkSession, exports_dir: str, name: str):
@@ -236,9 +236,25 @@ def incremental_run_job(spark: SparkSession, exports_dir: str) -> DataFrame:
     p = _pipeline(spark, exports_dir)
     ws = Workspace.create(spark, "incremental_run_job")
     jobs.incremental_run_job(p, ws)
+    return jobs.monthly_versions(spark, ws).read()
+
+
+def erase_closed_accounts(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """After the sixty ingest runs, erase the reviews of users the export no longer has; return the monthly table."""
+    p, ws, ingest = _run_ingest(spark, exports_dir, "erase_closed_accounts")
+    jobs.stage_dimensions(p, ws)
+    jobs.build_monthly(spark, ws)
+    erasure.erase_users(spark, ws, erasure.closed_accounts(spark, ws), ingest.content_path)
     return read_monthly_table(spark, ws.monthly)
 
 
+def monthly_table_versions(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Sixty scheduled invocations, and what each changed in the table it published."""
+    p = _pipeline(spark, exports_dir)
+    ws = Workspace.create(spark, "monthly_table_versions")
+    jobs.incremental_run_job(p, ws)
+    return jobs.version_history(spark, ws)
+
 
 # -- export diagnostics ------------------------------------------------------------------
 
@@ -598,7 +614,7 @@ def incremental_drift(spark: SparkSession, exports_dir: str) -> DataFrame:
     p = _pipeline(spark, exports_dir)
     ws = Workspace.create(spark, "incremental_drift")
     jobs.incremental_run_job(p, ws)
-    incremental = read_monthly_table(spark, ws.monthly)
+    incremental = jobs.monthly_versions(spark, ws).read()
     full = models.business_monthly_ratings(
         models.stg_reviews(read_lake(spark, ws.lake)), jobs.staged_business(spark, ws)
     )

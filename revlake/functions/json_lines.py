@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Unicode-aware "only white space" test for a raw line.
+WHITE_SPACE = " \t\n\x0b\f\r"
 BLANK_LINE = r"(?U)^\s*$"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -136,7 +137,7 @@ def _is_number(value: Column) -> Column:
 def _decimal_text(obj: Column, name: str) -> Column:
     """Trimmed text of a JSON string field that spells a decimal number, else NULL."""
     value = json_field(obj, name)
-    text = F.trim(json_string(obj, name))
+    text = F.btrim(json_string(obj, name), F.lit(WHITE_SPACE))
     return F.when((F.schema_of_variant(value) == "STRING") & text.rlike(DECIMAL_TEXT), text)
 
 
@@ -192,7 +193,7 @@ def lenient_casts(df, casts: dict[str, str]):
             continue
         col = F.col(name)
         if isinstance(fields[name], T.StringType):
-            text = F.trim(col)
+            text = F.btrim(col, F.lit(WHITE_SPACE))
             numeric = F.when(text.rlike(DECIMAL_TEXT), text).try_cast("decimal(38,18)")
             if type_name in ("double", "float"):
                 numeric = F.when(text.rlike(DECIMAL_TEXT), text).try_cast(type_name)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,10 @@ from revlake.operators.merge import (
     table_exists,
     write_monthly_table,
 )
+from revlake.operators.versions import TableVersions
 from revlake.plans import models, staging
-from revlake.plans.ingest import LandingIngest, RunReport
+from revlake.plans.folder_ingest import FolderIngest
+from revlake.plans.ingest import LandingIngest
 from revlake.plans.pipeline import REPROCESS_MONTHS, ReviewPipeline
 from revlake.plans.quality import (
     QualityGateError,
@@ -259,23 +261,51 @@ def full_build_job(pipeline: ReviewPipeline, ws: Workspace) -> DataFrame:
     return enforce(report)
 
 
-@dataclass
-class Invocation:
-    run_id: int
-    clock: dt.datetime
-    ingest: RunReport | None = None
-    refreshed: bool = False
-    failed_stage: str | None = None
-    error: str | None = None
+def monthly_versions(spark: SparkSession, ws: Workspace) -> TableVersions:
+    """The monthly table that scheduled invocations keep, one version for each."""
+    return TableVersions(spark, ws.path("marts", "monthly_versions"))
 
 
-@dataclass
-class IncrementalRun:
-    invocations: list[Invocation] = field(default_factory=list)
+class ScheduledJob:
+    """Invocations that ingest new files, refresh the monthly table and check all models.
 
-    @property
-    def failures(self) -> list[Invocation]:
-        return [i for i in self.invocations if i.failed_stage]
+    ``ingest(run_id, clock)`` appends what has arrived to the lake and returns the number
+    of rows.  The dimensions must be staged.  The checks on deduplicated reviews read a
+    latest-version table that is brought up to date whenever rows arrived (see
+    :func:`refresh_latest`), instead of deduplicating the whole lake every time.
+
+    Every invocation runs all stages, also when nothing arrived, and stops at the first
+    that fails.  A failed check raises :class:`QualityGateError` after table and report
+    are written; it leaves the next invocation free to run.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        ws: Workspace,
+        ingest: Callable[[int, dt.datetime], int],
+        months: int = REPROCESS_MONTHS,
+    ) -> None:
+        self.spark, self.ws, self.ingest, self.months = spark, ws, ingest, months
+        self.versions = monthly_versions(spark, ws)
+        self.latest: DataFrame | None = None
+
+    def run(self, run_id: int, clock: dt.datetime) -> DataFrame:
+        """One invocation; returns its check report."""
+        appended = self.ingest(run_id, clock)
+        # A new process cannot know what an earlier one left to merge.
+        if appended or self.latest is None:
+            self.latest = refresh_latest(self.spark, self.ws)
+        stg = models.stg_reviews(read_lake(self.spark, self.ws.lake))
+        business = staged_business(self.spark, self.ws)
+        if self.versions.numbers():
+            cutoff = cutoff_value(clock, self.months)
+            self.versions.refresh(run_id, models.window_delta(stg, business, cutoff), cutoff)
+        else:
+            self.versions.publish(run_id, models.business_monthly_ratings(stg, business))
+        users = staged_users(self.spark, self.ws)
+        report = quality_report(stg, business, users, self.latest, self.versions.read())
+        return enforce(write_report(report, self.ws.reports, f"run_{run_id:04d}"))
 
 
 def incremental_run_job(
@@ -283,47 +313,92 @@ def incremental_run_job(
     ws: Workspace,
     runs: int | None = None,
     months: int = REPROCESS_MONTHS,
-) -> IncrementalRun:
-    """Scheduled invocations 1..runs: ingest new files, refresh the table, run the checks.
-
-    Before the first invocation the lake holds the bulk export and the
-    dimensions are staged; dimensions are never reloaded.  The checks on
-    deduplicated reviews read a latest-version table that each invocation
-    updates with only the lake files it added (see :func:`refresh_latest`),
-    instead of deduplicating the whole lake every time.  An invocation stops
-    at its first failing stage; later invocations still run.
-
-    Every invocation runs all three stages, also when nothing new arrived.
-    """
-    spark = pipeline.spark
-    runs = pipeline.runs if runs is None else runs
+) -> dict[int, DataFrame]:
+    """Stage the bulk export and the dimensions, then run invocations 1..runs; return their check reports."""
     stage_all(pipeline, ws, ingest_runs=0, mode="overwrite")
-    latest = refresh_latest(spark, ws)
-    ingest_job = LandingIngest(
-        spark,
+    deliveries = LandingIngest(
+        pipeline.spark,
         pipeline.exports.landing_files(),
         pipeline.exports.delivered_review_lines(),
         ws.path("ingest"),
         ws.lake,
         initial_ledger=pipeline.exports.processed_files(),
     )
-    result = IncrementalRun()
-    for r in range(1, runs + 1):
-        inv = Invocation(r, pipeline.clock(r))
-        result.invocations.append(inv)
-        stage = "ingest"
+    job = ScheduledJob(pipeline.spark, ws, lambda r, clock: deliveries.run(r, clock).rows_appended, months)
+    return run_invocations(job, {r: pipeline.clock(r) for r in range(1, (runs or pipeline.runs) + 1)})
+
+
+def run_invocations(
+    job: ScheduledJob, clocks: dict[int, dt.datetime], before: Callable[[int], None] = lambda run_id: None
+) -> dict[int, DataFrame]:
+    """Run one invocation after another, each after ``before(run_id)``; return their check reports.
+
+    Only failed checks let the next invocation run; any other error is raised.
+    """
+    reports = {}
+    for run_id, clock in clocks.items():
+        before(run_id)
         try:
-            inv.ingest = ingest_job.run(r, inv.clock)
-            stage = "refresh"
-            latest = refresh_latest(spark, ws)
-            refresh_monthly(spark, ws, inv.clock, months)
-            inv.refreshed = True
-            stage = "checks"
-            enforce(run_checks(spark, ws, f"run_{r:04d}", latest))
+            reports[run_id] = job.run(run_id, clock)
         except QualityGateError as exc:
-            inv.failed_stage, inv.error = stage, str(exc)
-            log.info("invocation %s failed its checks: %s", r, exc)
-        except Exception as exc:  # an invocation stops at its first failing stage
-            inv.failed_stage, inv.error = stage, repr(exc)
-            log.warning("invocation %s failed at %s: %r", r, stage, exc)
-    return result
+            log.info("invocation %s failed its checks: %s", run_id, exc)
+            reports[run_id] = exc.report
+    return reports
+
+
+def folder_job(
+    spark: SparkSession,
+    ws: Workspace,
+    landing: str,
+    initial_ledger: DataFrame | None = None,
+    on_step: Callable[[str, int], None] = lambda step, run_id: None,
+) -> ScheduledJob:
+    """The scheduled job over a real landing folder; lake and dimensions must be staged in ``ws``."""
+    files = FolderIngest(spark, landing, ws.path("ingest"), ws.lake, initial_ledger, on_step)
+    return ScheduledJob(spark, ws, lambda run_id, clock: files.run(run_id, clock).rows_appended)
+
+
+def version_history(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Per published version of the monthly table: its rows, their reviews, and rows added and removed."""
+    versions = monthly_versions(spark, ws)
+    copies = F.col("copies")
+    changes = (
+        versions.history()
+        .groupBy("version")
+        .agg(
+            F.sum(F.greatest(copies, F.lit(0))).alias("added"),
+            F.sum(F.greatest(-copies, F.lit(0))).alias("removed"),
+            F.sum(copies * F.col("review_cnt")).alias("reviews"),
+        )
+    )
+    # One row per version reaches the driver.
+    found = {r["version"]: r for r in changes.collect()}
+    rows, table_rows, reviews = [], 0, 0
+    for number in versions.numbers():
+        change = found.get(number, {"added": 0, "removed": 0, "reviews": 0})
+        table_rows += change["added"] - change["removed"]
+        reviews += change["reviews"]
+        rows.append((number, table_rows, reviews, change["added"], change["removed"]))
+    return spark.createDataFrame(
+        rows, "run_id bigint, table_rows bigint, reviews bigint, rows_added bigint, rows_removed bigint"
+    )
+
+
+def repair_versions(spark: SparkSession, ws: Workspace, number: int) -> bool:
+    """Publish version ``number`` of the scheduled table if the current one differs from a full rebuild.
+
+    The new version keeps the months before the first wrong one as they are stored.
+    """
+    versions = monthly_versions(spark, ws)
+    stg = models.stg_reviews(read_lake(spark, ws.lake))
+    right = models.business_monthly_ratings(stg, staged_business(spark, ws)).checkpoint()
+    wrong = versions.read().exceptAll(right).unionByName(right.exceptAll(versions.read()))
+    first = wrong.agg(F.min("review_month"), F.count("*"), F.count_if(F.col("review_month").isNull())).first()
+    if not first[1]:
+        return False
+    if first[2]:
+        versions.publish(number, right)
+    else:
+        start = first[0].strftime("%Y-%m-%d")
+        versions.publish(number, right.where(F.col("review_month") >= first[0]), start)
+    return True

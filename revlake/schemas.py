@@ -54,6 +54,23 @@ MONTHLY_COLUMNS = [
     "review_cnt", "avg_stars", "useful_votes", "funny_votes", "cool_votes",
 ]
 
+MONTHLY_SCHEMA = T.StructType(
+    [
+        T.StructField("business_id", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("is_open", T.IntegerType()),
+        T.StructField("categories", T.StringType()),
+        T.StructField("review_month", T.TimestampNTZType()),
+        T.StructField("review_cnt", T.LongType()),
+        T.StructField("avg_stars", T.DoubleType()),
+        T.StructField("useful_votes", T.LongType()),
+        T.StructField("funny_votes", T.LongType()),
+        T.StructField("cool_votes", T.LongType()),
+    ]
+)
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("filename", T.StringType()),

@@ -17,6 +17,7 @@ Every reader is lazy, so column pruning and filters reach the Parquet scan.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,8 +83,14 @@ class ExportTables:
         return self.table("processed_files").select("filename", "processed_at_utc", "record_count")
 
 
-def read_text_exports(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines files as ``(file_name, line)`` rows, for exports that arrive as files."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-    )
+def read_text_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """JSON-lines files as ``(file_name, line)`` rows.
+
+    Only a line feed ends a line; a carriage return before it is white space to JSON, and
+    other separators, such as U+2028, are text.  Characters that Spark would expand in a
+    path stand for themselves.
+    """
+    plain = [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in ([paths] if isinstance(paths, str) else paths)]
+    # Spark gives the name as part of a URI, in which a plus stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.option("lineSep", "\n").text(plain).select(name.alias("file_name"), F.col("value").alias("line"))

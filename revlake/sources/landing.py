@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlake.sources.exports import read_text_exports
 from revlake.sources.paths import table_exists
 
 CAPTURE_SCHEMA = T.StructType(
@@ -73,8 +74,7 @@ def capture_deliveries(spark: SparkSession, folder: str, tables_path: str, run_i
     paths = [r["path"] for r in new.where(F.col("size") > 0).select("path").collect()]
     if paths:
         lines = (
-            spark.read.text(paths)
-            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+            read_text_exports(spark, paths)
             .withColumn("run_id", F.lit(int(run_id)).cast("bigint"))
             .withColumn("line_no", F.lit(None).cast("bigint"))
         )
