@@ -35,9 +35,9 @@ SHORT_LIST = 50_000
 RUN_TOKENS = 5
 DISTINCT_PAGES = 3
 
-# A comment, a tag with quoted attributes, or another declaration.
+# A comment, a tag, or another declaration.  A quote opens a value only right after an equals sign.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>|<[!?][^>]*>""", re.S
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 

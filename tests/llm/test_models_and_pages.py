@@ -82,6 +82,12 @@ def test_page_text_of_markup():
     assert main == ["Head & line", "One bold word two", "Next <p>", "a", "b"]
 
 
+def test_stray_quotes_in_tags_hide_no_text(spark):
+    html = """<article><p data-x=it's>Hello, that's me</p><a title="foo"">Link</a><p title = 'a > b'>End</p></article>"""
+    rows = spark.createDataFrame([(1, "http://a.b/c", html)], "page_id long, url string, html string")
+    assert pages.extract_main_text(rows).first()["text"] == "Hello, that's me\n\nLink\n\nEnd"
+
+
 def test_wrappers_do_not_hide_an_article():
     article = "<article><p>Whole text</p></article>"
     for wrapper in ('<div class="has-sidebar">', '<div class="elementor-widget">', '<div class="widget">', "<form>"):
