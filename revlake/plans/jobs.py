@@ -270,7 +270,7 @@ class ScheduledJob:
     """Invocations that ingest new files, refresh the monthly table and check all models.
 
     ``ingest(run_id, clock)`` appends what has arrived to the lake and returns the number
-    of rows.  The dimensions must be staged.  The checks on deduplicated reviews read a
+    of rows.  The dimensions must be staged, and stay as they are while the job lives.  The checks on deduplicated reviews read a
     latest-version table that is brought up to date whenever rows arrived (see
     :func:`refresh_latest`), instead of deduplicating the whole lake every time.
 
@@ -289,6 +289,8 @@ class ScheduledJob:
         self.spark, self.ws, self.ingest, self.months = spark, ws, ingest, months
         self.versions = monthly_versions(spark, ws)
         self.latest: DataFrame | None = None
+        self.business = staged_business(spark, ws)
+        self.users = staged_users(spark, ws)
 
     def run(self, run_id: int, clock: dt.datetime) -> DataFrame:
         """One invocation; returns its check report."""
@@ -296,15 +298,14 @@ class ScheduledJob:
         # A new process cannot know what an earlier one left to merge.
         if appended or self.latest is None:
             self.latest = refresh_latest(self.spark, self.ws)
-        stg = models.stg_reviews(read_lake(self.spark, self.ws.lake))
-        business = staged_business(self.spark, self.ws)
+            self.reviews = models.stg_reviews(read_lake(self.spark, self.ws.lake))
+        stg, business = self.reviews, self.business
         if self.versions.numbers():
             cutoff = cutoff_value(clock, self.months)
             self.versions.refresh(run_id, models.window_delta(stg, business, cutoff), cutoff)
         else:
             self.versions.publish(run_id, models.business_monthly_ratings(stg, business))
-        users = staged_users(self.spark, self.ws)
-        report = quality_report(stg, business, users, self.latest, self.versions.read())
+        report = quality_report(stg, business, self.users, self.latest, self.versions.read())
         return enforce(write_report(report, self.ws.reports, f"run_{run_id:04d}"))
 
 

@@ -56,6 +56,12 @@ def listed_files(folder: str) -> list[tuple[str, int, int]]:
     return sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries)
 
 
+def listed_names(folder: str) -> list[str]:
+    """Names of all entries right in ``folder``."""
+    files, target = _located(folder)
+    return sorted(e.getPath().getName() for e in files.listStatus(target)) if files.exists(target) else []
+
+
 def listed_folders(folder: str) -> list[str]:
     """Names of the folders right in ``folder``."""
     files, target = _located(folder)
