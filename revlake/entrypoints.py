@@ -16,11 +16,12 @@ from revlake.functions.time import cutoff_value
 from revlake.operators.merge import delete_insert as merge_delete_insert
 from revlake.operators.merge import read_monthly_table
 from revlake.operators import checks as check_ops
-from revlake.plans import analytics, diagnostics, erasure, jobs, models, people, staging
+from revlake.plans import analytics, diagnostics, discovery, erasure, jobs, models, people, staging
 from revlake.plans import ingest as ingest_plan
 from revlake.plans.ingest import LandingIngest
 from revlake.plans.pipeline import REPROCESS_MONTHS, ReviewPipeline
 from revlake.plans.quality import QualityGateError
+from revlake.plans.rating_changes import MonthlyFigures
 from revlake.schemas import LAKE_COLUMNS, STG_BUSINESS_COLUMNS, STG_USER_COLUMNS
 from revlake.session import Workspace
 from revlake.sources.lake import read_lake
@@ -256,6 +257,19 @@ def monthly_table_versions(spark: SparkSession, exports_dir: str) -> DataFrame:
     return jobs.version_history(spark, ws)
 
 
+def monthly_rating_changes(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Business months whose figures each ingest run changed, kept up to date from the changes alone."""
+    p = _pipeline(spark, exports_dir)
+    ws = Workspace.create(spark, "monthly_rating_changes")
+    rows = jobs.rows_by_run(p, ws)
+    figures = MonthlyFigures(spark, ws.path("marts", "monthly_figures"))
+    # One number per run that brought rows, and run 0 for the bulk export.
+    runs = {0} | {r["run_id"] for r in rows.select("run_id").distinct().collect()}
+    for run_id in sorted(runs):
+        figures.apply(run_id, models.stg_reviews(rows.where(F.col("run_id") == run_id)))
+    return figures.changes()
+
+
 # -- export diagnostics ------------------------------------------------------------------
 
 
@@ -680,6 +694,29 @@ def compact_lake_partitions(spark: SparkSession, exports_dir: str) -> DataFrame:
     return read_lake(spark, compacted)
 
 
+def business_keywords(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per business, the ten words that set its reviews apart."""
+    return discovery.business_keywords(_pipeline(spark, exports_dir).reviews_deduped())
+
+
+def business_recommendations(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per reviewer, ten open businesses they have not reviewed, by relation to those they have."""
+    p = _pipeline(spark, exports_dir)
+    return discovery.business_recommendations(p.latest_ratings(), p.business())
+
+
+def nearby_competitors(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per business, its rating beside those of a shared category within three kilometres."""
+    p = _pipeline(spark, exports_dir)
+    return discovery.nearby_competitors(p.latest_ratings(), p.business())
+
+
+def ratings_by_attribute(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Ratings of the businesses that have each value of each attribute."""
+    p = _pipeline(spark, exports_dir)
+    return discovery.ratings_by_attribute(p.latest_ratings(), p.business_objects())
+
+
 def predict_review_stars(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Fit a text model of star ratings and predict every deduplicated review's stars."""
     from revlake.plans.learning import predict_stars

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from revlake.plans import discovery_sql as D
 from revlake.plans import reference_sql as R
 
 
 def oracle_queries() -> dict[str, str]:
     return {
+        "business_keywords": D.BUSINESS_KEYWORDS_SQL,
+        "business_recommendations": D.BUSINESS_RECOMMENDATIONS_SQL,
+        "nearby_competitors": D.NEARBY_COMPETITORS_SQL,
+        "ratings_by_attribute": D.RATINGS_BY_ATTRIBUTE_SQL,
         "stage_reviews": R.STAGE_REVIEWS_SQL,
         "stage_business": R.STAGE_BUSINESS_SQL,
         "stage_users": R.STAGE_USERS_SQL,

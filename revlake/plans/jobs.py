@@ -189,6 +189,15 @@ def refresh_latest(spark: SparkSession, ws: Workspace) -> DataFrame:
     return read_latest(spark, ws.path("state", "latest"))
 
 
+def rows_by_run(pipeline: ReviewPipeline, ws: Workspace) -> DataFrame:
+    """Lake rows stored by the run that brought them; run 0 is the bulk export."""
+    arrived = ws.path("arrived")
+    rows = pipeline.bulk_reviews().withColumn("run_id", F.lit(0).cast("bigint"))
+    rows = rows.unionByName(pipeline.ingested_rows(keep=("run_id",)).select(*rows.columns))
+    rows.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(arrived)
+    return pipeline.spark.read.parquet(arrived)
+
+
 def latest_versions_audit(pipeline: ReviewPipeline, ws: Workspace) -> DataFrame:
     """Per run, what it changed in the latest-version table and how that differs from a fresh dedupe.
 
@@ -197,11 +206,7 @@ def latest_versions_audit(pipeline: ReviewPipeline, ws: Workspace) -> DataFrame:
     from revlake.streaming.state import read_latest, upsert_latest
 
     spark, state = pipeline.spark, ws.path("state", "latest")
-    arrived = ws.path("arrived")
-    rows = pipeline.bulk_reviews().withColumn("run_id", F.lit(0).cast("bigint"))
-    rows = rows.unionByName(pipeline.ingested_rows(keep=("run_id",)).select(*rows.columns))
-    rows.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(arrived)
-    rows = spark.read.parquet(arrived)
+    rows = rows_by_run(pipeline, ws)
     same = F.lit(True)
     for c in STG_REVIEW_COLUMNS:
         same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))

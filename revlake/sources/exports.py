@@ -20,7 +20,7 @@ import os
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -83,6 +83,12 @@ class ExportTables:
         return self.table("processed_files").select("filename", "processed_at_utc", "record_count")
 
 
+def source_file() -> Column:
+    """``file_name``: the file a row was read from."""
+    # Spark gives the name as part of a URI, in which a plus stands for itself.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def read_text_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """JSON-lines files as ``(file_name, line)`` rows.
 
@@ -91,6 +97,4 @@ def read_text_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     path stand for themselves.
     """
     plain = [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in ([paths] if isinstance(paths, str) else paths)]
-    # Spark gives the name as part of a URI, in which a plus stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.option("lineSep", "\n").text(plain).select(name.alias("file_name"), F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(plain).select(source_file(), F.col("value").alias("line"))

@@ -54,6 +54,10 @@ FAST = [
     "compact_lake_partitions",
     "delete_insert",
     "full_build_job",
+    "business_keywords",
+    "business_recommendations",
+    "nearby_competitors",
+    "ratings_by_attribute",
 ]
 
 
