@@ -66,6 +66,11 @@ NOISE_NAMES = {
     "newsletter", "notice", "popup", "promo", "share", "sharebuttons", "sharing", "sitenav", "social", "sociallinks",
     "subscribe", "toolbar", "widget",
 }
+# Hyphenated names of a part that holds readers' comments, such as post-comments or comments-list.
+READER_COMMENTS = re.compile(
+    r"(?!(?:has|no|with|without|show|hide|allow)[-_])(?:\w[\w-]*[-_])?comments?"
+    r"(?:[-_](?:area|block|box|container|feed|list|section|thread|wrapper|\d+))?"
+)
 CONTROLS = {"input", "select", "textarea", "button"}
 # A form around one of these wraps a page.
 PAGE_PARTS = {"article", "main", "nav", "header", "footer", "h1"}
@@ -80,9 +85,13 @@ def _zone(name: str, attributes: str, outer: str) -> str:
     if name in ("article", "main"):
         return "main"
     values = " ".join(_NAMED.findall(attributes)) if "=" in attributes else ""
-    names = set(re.sub("[\"']", " ", re.sub("[-_]", "", values.lower())).split())
+    written = re.sub("[\"']", " ", values.lower()).split()
+    names = {re.sub("[-_]", "", value) for value in written}
     if name in CLOSED_ELEMENTS or names & CLOSED_NAMES:
         return "closed"
+    # Inline elements of such names colour the comments of program code.
+    if name not in INLINE and any("comment" in value and READER_COMMENTS.fullmatch(value) for value in written):
+        return "closed"
     return "noise" if (name == "header" and outer != "main") or names & NOISE_NAMES else outer
 
 

@@ -159,3 +159,10 @@ def test_queries_take_odd_and_empty_tables(spark, tmp_path):
             assert query(spark, folder).count() == len(rows), query.__name__
         assert queries.packed_sequences(spark, folder).count() >= len(rows)
         assert queries.page_texts(spark, folder).count() == queries.nearest_vectors(spark, folder).count() == 0
+
+
+def test_reader_comments_under_hyphenated_names():
+    page = """<main class="has-comments"><p>Text.</p><pre><span class="hljs-comment"># note</span></pre>
+    <div class="post-comments"><p>First!</p></div><ul id="comments-list"><li id="comment-7">Me too</li></ul>
+    <p class="comment-policy">Be kind.</p></main>"""
+    assert [text for text, zone in pages.page_blocks(page) if zone == "main"] == ["Text.", "# note", "Be kind."]
