@@ -120,3 +120,9 @@ def test_businesses_reviewed_together(spark):
         ("c", 1): ("a", 1, 1 / 3), ("c", 2): ("b", 1, 1 / 3),
     }
     assert businesses_reviewed_together(found.limit(0).withColumn("user_id", F.lit("u"))).count() == 0
+
+
+def test_pairs_of_businesses_are_counted_by_number(spark):
+    visits = spark.createDataFrame([("u", "a"), ("u", "b")], "user_id string, business_id string")
+    plan = businesses_reviewed_together(visits)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [a#" in plan and "Aggregate [business_id#" not in plan
