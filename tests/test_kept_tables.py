@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revlake.operators.compaction import compact_partitions
 from revlake.operators.merge import read_monthly_table, replace_wrong_months, write_monthly_table
 from revlake.plans import jobs
-from revlake.plans.analytics import businesses_reviewed_together
+from revlake.plans.analytics import businesses_reviewed_together, edited_reviews
 from revlake.plans.pipeline import ReviewPipeline
 from revlake.schemas import LAKE_SCHEMA, MONTHLY_COLUMNS
 from revlake.session import Workspace
@@ -126,3 +126,17 @@ def test_pairs_of_businesses_are_counted_by_number(spark):
     visits = spark.createDataFrame([("u", "a"), ("u", "b")], "user_id string, business_id string")
     plan = businesses_reviewed_together(visits)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [a#" in plan and "Aggregate [business_id#" not in plan
+
+
+def test_edited_reviews_read_their_input_once(spark):
+    day = [dt.datetime(2021, 1, d) for d in (1, 2, 3)]
+    rows = [
+        ("r", day[0], "b", 2.0), ("r", day[0], None, 5.0), ("r", day[1], "b", 1.0),
+        ("r", day[2], None, 3.0), ("r", day[2], "a", 4.0),
+        ("same", day[0], "b", 2.0), ("same", day[1], "b", 2.0), (None, day[0], "b", 1.0), (None, day[1], "b", 2.0),
+        ("undated", None, "b", 1.0), ("undated", day[0], "b", 2.0),
+    ]
+    found = edited_reviews(spark.createDataFrame(rows, "review_id string, review_ts timestamp_ntz, business_id string, stars double"))
+    assert [tuple(r) for r in found.collect()] == [("r", day[0], 2.0, day[2], 4.0, 2.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1 and "Join" not in plan
