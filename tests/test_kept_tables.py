@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlake.operators.compaction import compact_partitions
+from revlake.operators.lookup import sent_if_few
 from revlake.operators.merge import read_monthly_table, replace_wrong_months, write_monthly_table
 from revlake.plans import jobs
 from revlake.plans.analytics import businesses_reviewed_together, edited_reviews
@@ -19,7 +20,7 @@ from revlake.plans.pipeline import ReviewPipeline
 from revlake.schemas import LAKE_SCHEMA, MONTHLY_COLUMNS
 from revlake.session import Workspace
 from revlake.sources.lake import read_lake, write_lake
-from revlake.streaming.state import read_latest, upsert_latest
+from revlake.streaming.state import latest_history, read_latest, upsert_latest
 
 
 def _reviews(spark, *rows):
@@ -58,6 +59,48 @@ def test_latest_versions_follow_each_batch(spark, tmp_path):
     assert _stars(read_latest(spark, state)) == expected | {f"r{i}": 2.0 for i in range(10)}
 
 
+def test_all_states_of_the_latest_versions_are_compared_at_once(spark, tmp_path):
+    state = str(tmp_path / "latest")
+    # Run 2 changes so many reviews that the table is folded; run 3 brings nothing.
+    runs = [
+        [(f"r{i}", 1, 1.0) for i in range(8)] + [(None, 2, 2.0), ("r0", 3, 3.0)],
+        [("r0", 2, 5.0), ("r1", 9, 4.0), (None, 9, 5.0), ("new", None, 1.0), ("r2", 1, 1.0)],
+        [(f"r{i}", 20, 2.0) for i in range(6)],
+        [],
+        [("r7", 21, 1.0), ("last", 1, 1.0)],
+    ]
+    rows = None
+    for r, versions in enumerate(runs):
+        batch = _reviews(spark, *versions)
+        upsert_latest(spark, batch, state, r)
+        batch = batch.withColumn("run_id", F.lit(r).cast("bigint"))
+        rows = batch if rows is None else rows.unionByName(batch)
+    assert len(glob.glob(f"{state}/whole/*")) > 1
+    held, fresh = latest_history(spark, state), jobs.winning_runs(rows)
+    assert jobs.differences_by_run(held, fresh, 4).collect() == []
+    for r in range(5):
+        then = held.where((F.col("since") <= r) & (F.col("until").isNull() | (F.col("until") > r)))
+        assert _stars(then) == _stars(read_latest(spark, state, before=r + 1))
+    changed = held.groupBy("since").agg(F.count_if("inserted"), F.count_if("replaced")).where("since in (0, 1, 2, 4)")
+    assert sorted(map(tuple, changed.collect())) == [(0, 9, 0), (1, 1, 2), (2, 0, 6), (4, 1, 1)]
+
+    # A table that lost a review and kept an outdated one is wrong in every run from then on.
+    wrong = held.where("review_id != 'r7' OR review_id IS NULL").withColumn(
+        "stars", F.when(F.expr("review_id = 'r1' AND since >= 2"), 9.0).otherwise(F.col("stars"))
+    )
+    found = jobs.differences_by_run(wrong, fresh, 4).collect()
+    assert sorted(map(tuple, found)) == [(0, 1), (1, 1), (2, 3), (3, 3), (4, 3)]
+
+
+def test_a_few_reviews_are_looked_up_where_the_table_lies(spark, tmp_path):
+    state = str(tmp_path / "latest")
+    upsert_latest(spark, _reviews(spark, *[(f"r{i}", 1, 1.0) for i in range(20)]), state, 0)
+    ids = sent_if_few(spark.createDataFrame([("r3",), ("none",)], "_review_id string"))
+    found = read_latest(spark, state, ids=ids)
+    assert _stars(found) == {"r3": 1.0}
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compaction_leaves_the_source_to_its_readers(spark, tmp_path):
     source, target = str(tmp_path / "lake"), str(tmp_path / "compacted")
     for _ in range(3):
