@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.functions.time import month_start
+from revlake.operators.lookup import rows_with, sent_if_few
 from revlake.streaming.state import read_latest, upsert_latest
 
 KEYS = ["business_id", "review_month"]
@@ -40,13 +41,13 @@ class MonthlyFigures:
         Runs come in ascending order.  Replaying the latest one writes the same rows again.
         """
         upsert_latest(self.spark, rows, self.state, run_id)
-        ids = rows.select(F.col("review_id").alias("_id")).distinct()
-
-        def side(before: int, sign: int) -> DataFrame:
-            held = read_latest(self.spark, self.state, before)
-            return held.join(ids, held.review_id.eqNullSafe(ids["_id"]), "left_semi").withColumn("_sign", F.lit(sign))
-
-        signed = side(run_id, -1).unionByName(side(run_id + 1, 1))
+        if run_id == 0:
+            # All that the table holds came with this run.
+            signed = read_latest(self.spark, self.state, 1).withColumn("_sign", F.lit(1))
+        else:
+            ids = sent_if_few(rows.select(F.col("review_id").alias("_review_id")).distinct().checkpoint())
+            before, after = (read_latest(self.spark, self.state, r, ids) for r in (run_id, run_id + 1))
+            signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
         sums = [F.sum("_sign").alias("reviews")]
         for m in MEASURES:
             sums += [F.coalesce(F.sum(F.col("_sign") * F.col(m)), F.lit(0)).cast(MEASURES[m]).alias(m)]
@@ -56,7 +57,13 @@ class MonthlyFigures:
             .groupBy(*KEYS).agg(*sums)
             .where(" OR ".join(f"{c} != 0" for c in SUMS))
         )
-        held = self.spark.createDataFrame([], SCHEMA) if run_id == 0 else self._stored().where(F.col("run_id") < run_id)
+        if run_id == 0:
+            held = self.spark.createDataFrame([], SCHEMA)
+        else:
+            # The months are few beside all stored ones, which are filtered before they are shuffled.
+            delta = delta.checkpoint()
+            touched = sent_if_few(delta.select(*[F.col(k).alias(f"_{k}") for k in KEYS]))
+            held = rows_with(self._stored().where(F.col("run_id") < run_id), touched)
         held = held.groupBy(*[F.col(k).alias(f"_{k}") for k in KEYS]).agg(F.max_by("new", "run_id").alias("_held"))
         same = [delta[k].eqNullSafe(held[f"_{k}"]) for k in KEYS]
         old = [F.coalesce(F.col(f"_held.{c}"), F.lit(0)).cast(MEASURES.get(c, "bigint")).alias(c) for c in SUMS]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlake.operators.compaction import compact_partitions
-from revlake.operators.lookup import sent_if_few
+from revlake.operators.lookup import rows_with, sent_if_few
 from revlake.operators.merge import read_monthly_table, replace_wrong_months, write_monthly_table
 from revlake.plans import jobs
 from revlake.plans.analytics import businesses_reviewed_together, edited_reviews
@@ -101,6 +101,17 @@ def test_a_few_reviews_are_looked_up_where_the_table_lies(spark, tmp_path):
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_touched_months_are_looked_up_where_the_table_lies(spark, tmp_path):
+    path = str(tmp_path / "monthly")
+    _ratings(spark, ("a", 1, 1), ("a", None, 2), ("b", 1, 3), (None, 1, 4)).write.parquet(path)
+    keys = _ratings(spark, ("a", None, 0), (None, 1, 0), ("b", 2, 0)).select(
+        F.col("business_id").alias("_business_id"), F.col("review_month").alias("_review_month")
+    )
+    found = rows_with(spark.read.parquet(path), sent_if_few(keys))
+    assert sorted(r.review_cnt for r in found.collect()) == [2, 4]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compaction_leaves_the_source_to_its_readers(spark, tmp_path):
     source, target = str(tmp_path / "lake"), str(tmp_path / "compacted")
     for _ in range(3):
