@@ -34,7 +34,7 @@ def ingest_batch(ingest: LandingIngest, batch: DataFrame, clock: Callable[[int],
                 .join(ledger_names, "file_name", "left_anti")
                 .select(*DELIVERY_KEY)
             )
-            ingest.ingest_taken(taken, [run_id], run_id, clock(run_id))
+            ingest.ingest_taken([tuple(file) for file in taken.collect()], run_id, clock(run_id))
     finally:
         batch.unpersist()
 

@@ -107,6 +107,17 @@ def test_runner_matches_plan_and_reruns_are_noops(spark, landing):
     assert job.archive_index().count() == 3
 
 
+def test_a_rejected_file_is_parsed_once(spark, landing, monkeypatch):
+    listing, lines, manifest = landing
+    ws = Workspace.create(spark, "t_rejected_once")
+    job = LandingIngest(spark, listing, lines, ws.path("ingest"), ws.lake, initial_ledger=manifest)
+    parsed, stats = [], ingest.line_stats
+    monkeypatch.setattr(ingest, "line_stats", lambda rows: parsed.append(1) or stats(rows))
+    reports = [job.run(r, ReviewPipeline(spark, "unused").clock(r)) for r in (2, 3)]
+    assert [r.files_rejected for r in reports] == [1, 1] and len(parsed) == 1
+    assert sorted(r["run_id"] for r in job.rejections().collect()) == [2, 3]
+
+
 class Stop(RuntimeError):
     pass
 
